@@ -41,7 +41,7 @@ from dyad.functions.randomness import (
 )
 from dyad.operators.graph import symmetric_arcs
 from dyad.operators.matching import MatchingRun, RoundStat
-from dyad.session import materialize
+from dyad.session import broadcast_if_small, materialize, materialize_counted
 
 
 def _graph_keys(simple: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -137,6 +137,21 @@ def _group_counts(df: DataFrame, keys: Sequence[str]) -> dict:
     return {tuple(r[k] for k in keys): r["n"] for r in df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def _counted_by_group(df: DataFrame, keys: Sequence[str], groups: list[tuple]) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and count its rows per listed group in the same job."""
+    if not keys:
+        out, seen = materialize_counted(df, n=F.count(F.lit(1)))
+        return out, {(): seen["n"]}
+    metrics = {}
+    for i, g in enumerate(groups):
+        cond = F.lit(True)
+        for k, v in zip(keys, g):
+            cond = cond & (F.col(k) == F.lit(v))
+        metrics[f"g{i}"] = F.count(F.when(cond, True))
+    out, seen = materialize_counted(df, **metrics)
+    return out, {g: seen[f"g{i}"] for i, g in enumerate(groups)}
+
+
 def _only_groups(df: DataFrame, keys: Sequence[str], groups: list[tuple]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` are among the (few) listed groups."""
     if len(keys) == 1:
@@ -163,43 +178,50 @@ def augment_matching(
 
     A round is *slow* when its gain is at most ``min_gain`` times the new
     size (so an empty round is slow); each group stops after ``patience``
-    slow rounds in a row, or after ``max_rounds``.  Set ``maximal`` when the
-    starting matching is known to be maximal, which lets the candidate arcs
-    shrink incrementally instead of being rebuilt each round.  The stopping
-    rule is tracked per group of ``keys``; groups are few (claims), so their
-    counts are the only thing the loop collects.
+    slow rounds in a row, or after ``max_rounds``.  The stopping rule is
+    tracked per group of ``keys``; groups are few (claims), so their counts
+    are the only thing the loop collects.
+
+    The candidate arcs are built once and then maintained: arcs from the
+    newly covered free ends are dropped, and, unless the caller declares the
+    starting matching ``maximal`` (then every neighbour of a free vertex is
+    already covered), arcs from free vertices into the newly covered ones
+    are added.  The newly covered ids are broadcast when their exact count
+    is small.
 
     ``start_round`` and ``start_streak`` resume a run from a saved matching;
     ``persist(df, name)`` cuts lineage (a reliable checkpoint by default).
     """
     persist = persist or (lambda df, name: materialize(df))
+    gk = _graph_keys(simple, keys)
     current = persist(matching.select(*keys, "src", "dst"), "augment/start")
     sizes = _group_counts(current, keys)
     streak = {g: (start_streak or {}).get(g, 0) for g in sizes}
-    candidates = materialize(candidate_arcs(simple, current, keys).drop("mate")) if maximal else None
+    candidates = materialize(candidate_arcs(simple, current, keys).drop("mate"))
     run = MatchingRun(matching=current)
     for rnd in range(start_round, max_rounds + 1):
         active = [g for g in sizes if streak[g] < patience]
         if not active:
             break
-        work = candidates if maximal else candidate_arcs(simple, current, keys)
-        base = current
+        work, base = candidates, current
         if keys and len(active) < len(sizes):
             work = _only_groups(work, keys, active)
             base = _only_groups(current, keys, active)
-        paths = materialize(round_paths(work, base, seed, rnd, keys))
-        gains = _group_counts(paths, keys)
+        paths, gains = _counted_by_group(round_paths(work, base, seed, rnd, keys), keys, active)
+        gained = sum(gains.values())
         current = persist(flip_paths(current, paths, keys), f"augment/{rnd}/matching")
-        if maximal:
-            candidates = materialize(
-                candidates.join(newly_covered(paths, keys), [*keys, "id"], "left_anti")
-            )
+        fresh = broadcast_if_small(newly_covered(paths, keys), 2 * gained)
+        kept = candidates.join(fresh, [*keys, "id"], "left_anti")
+        if not maximal:
+            into_fresh = symmetric_arcs(simple, gk).join(fresh.withColumnRenamed("id", "nbr"), [*gk, "nbr"])
+            added = into_fresh.join(mates(current, keys).select(*keys, "id"), [*keys, "id"], "left_anti")
+            kept = kept.unionByName(added.select(*keys, "id", "nbr"))
+        candidates = materialize(kept)
         for g in active:
             sizes[g] += gains.get(g, 0)
             slow = gains.get(g, 0) <= min_gain * sizes[g]
             streak[g] = streak[g] + 1 if slow else 0
-        total = sum(sizes.values())
-        run.rounds.append(RoundStat("augment", rnd, total, sum(gains.values())))
+        run.rounds.append(RoundStat("augment", rnd, sum(sizes.values()), gained))
         if on_round is not None:
             on_round(rnd, current, dict(streak))
     run.matching = current

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from dyad.functions.edges import high, low
 from dyad.functions.randomness import COIN, DEFAULT_SEED, PROPOSE, fair_coin, random_key
 from dyad.operators.graph import symmetric_arcs
-from dyad.session import materialize
+from dyad.session import broadcast_if_small, materialize, materialize_counted
 
 MATCHING_COLUMNS = ("src", "dst")
 
@@ -68,21 +68,61 @@ def accept_proposals(
     )
 
 
-def round_pairs(residual: DataFrame, seed: int, rnd: int, keys: Sequence[str] = ()) -> DataFrame:
+def round_pairs(
+    residual: DataFrame, seed: int, rnd: int, keys: Sequence[str] = (), lone_pairs: bool = False
+) -> DataFrame:
     """The pairs accepted in one proposal round on ``residual``.
 
-    Only coin-0 vertices need a target, so arcs from coin-1 vertices are
-    filtered before the aggregation; the result equals
-    :func:`accept_proposals` over :func:`random_neighbor`.
+    Equal to :func:`accept_proposals` over :func:`random_neighbor`: every
+    vertex's target is an arg-max over its arcs, and each coin-1 receiver
+    takes its largest coin-0 proposer.  Proposals and receivers meet in one
+    aggregation keyed by the receiver.
+
+    With ``lone_pairs`` the round also pairs every *isolated* residual edge
+    (both ends without another residual neighbour) whose two coins agree, so
+    that the coin rule cannot pair it.  Such an edge is a component of its
+    own, so the extra pairs never conflict; the rule only spares the sparse
+    last rounds their coin tosses.
     """
-    arcs = symmetric_arcs(residual, keys).where(fair_coin(seed, COIN, rnd, "id") == 0)
-    targets = arcs.groupBy(*keys, "id").agg(
-        F.max_by("nbr", random_key(seed, PROPOSE, rnd, "id", "nbr")).alias("target")
+    def coin(c):
+        return fair_coin(seed, COIN, rnd, c)
+
+    arcs = symmetric_arcs(residual, keys)
+    if not lone_pairs:
+        arcs = arcs.where(coin("id") == 0)
+    per_vertex = arcs.groupBy(*keys, "id").agg(
+        F.max_by("nbr", random_key(seed, PROPOSE, rnd, "id", "nbr")).alias("target"),
+        F.count(F.lit(1)).alias("degree"),
+    )
+    no_id = F.lit(None).cast("bigint")
+    offers = per_vertex.where((coin("id") == 0) | (F.col("degree") == 1)).select(
+        *keys,
+        F.col("target").alias("receiver"),
+        F.col("id").alias("proposer"),
+        F.col("degree").alias("proposer_degree"),
+        no_id.alias("own_degree"),
     )
-    accepted = targets.where(fair_coin(seed, COIN, rnd, "target") == 1).groupBy(*keys, "target").agg(
-        F.max("id").alias("proposer")
+    rows = offers
+    if lone_pairs:
+        selves = per_vertex.where(F.col("degree") == 1).select(
+            *keys, F.col("id").alias("receiver"), no_id.alias("proposer"), no_id.alias("proposer_degree"),
+            F.col("degree").alias("own_degree"),
+        )
+        rows = offers.unionByName(selves)
+    eligible = (coin("proposer") == 0) & (coin("receiver") == 1)
+    decided = rows.groupBy(*keys, "receiver").agg(
+        F.max(F.when(eligible, F.col("proposer"))).alias("accepted"),
+        F.max("own_degree").alias("own_degree"),
+        F.max(F.when(F.col("proposer_degree") == 1, F.col("proposer"))).alias("lone"),
     )
-    return accepted.select(*keys, low("target", "proposer").alias("src"), high("target", "proposer").alias("dst"))
+    lone = (
+        (F.col("own_degree") == 1)
+        & (F.col("receiver") < F.col("lone"))
+        & (coin("receiver") == coin("lone"))
+    )
+    partner = F.coalesce(F.col("accepted"), F.when(lone, F.col("lone"))) if lone_pairs else F.col("accepted")
+    pairs = decided.select(*keys, "receiver", partner.alias("partner")).where(F.col("partner").isNotNull())
+    return pairs.select(*keys, low("receiver", "partner").alias("src"), high("receiver", "partner").alias("dst"))
 
 
 def matched_ids(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -90,9 +130,16 @@ def matched_ids(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return pairs.select(*keys, F.col("src").alias("id")).unionByName(pairs.select(*keys, F.col("dst").alias("id")))
 
 
-def retire(residual: DataFrame, pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Drop residual edges with an end in ``pairs``."""
+def retire(residual: DataFrame, pairs: DataFrame, keys: Sequence[str] = (), pair_count: int | None = None) -> DataFrame:
+    """Drop residual edges with an end in ``pairs``.
+
+    With the exact ``pair_count`` known, a small set of matched ids is
+    broadcast, so the residual edges are filtered where they lie instead of
+    being shuffled.
+    """
     ends = matched_ids(pairs, keys)
+    if pair_count is not None:
+        ends = broadcast_if_small(ends, 2 * pair_count)
     return (
         residual.join(ends.withColumnRenamed("id", "src"), [*keys, "src"], "left_anti")
         .join(ends.withColumnRenamed("id", "dst"), [*keys, "dst"], "left_anti")
@@ -149,11 +196,12 @@ def maximal_matching(
     after each checkpointed round (used to persist progress);
     ``start_round`` and ``start_pairs`` resume a run from saved state, with
     ``simple`` then being the saved residual.  ``persist(df, name)`` cuts the
-    lineage of each round's tables; it defaults to a reliable checkpoint.
+    lineage of each round's tables and returns them with their row count;
+    it defaults to a reliable checkpoint that counts while it writes.
     """
-    persist = persist or (lambda df, name: materialize(df))
-    residual = persist(simple.select(*keys, "src", "dst"), "start")
-    remaining = residual.count()
+    persist = persist or (lambda df, name: materialize_counted(df, rows=F.count(F.lit(1))))
+    residual, seen = persist(simple.select(*keys, "src", "dst"), "start")
+    remaining = seen["rows"]
     parts: list[DataFrame] = [] if start_pairs is None else [start_pairs]
     size = 0 if start_pairs is None else start_pairs.count()
     run = MatchingRun(matching=None)
@@ -162,10 +210,11 @@ def maximal_matching(
         rnd += 1
         if rnd - start_round + 1 > max_rounds:
             raise RoundLimitError(f"matching not maximal after {max_rounds} rounds")
-        new = persist(round_pairs(residual, seed, rnd, keys), f"match/{rnd}/pairs")
-        residual = persist(retire(residual, new, keys), f"match/{rnd}/residual")
-        remaining = residual.count()
-        size += new.count()
+        new, seen = persist(round_pairs(residual, seed, rnd, keys, lone_pairs=True), f"match/{rnd}/pairs")
+        added = seen["rows"]
+        residual, seen = persist(retire(residual, new, keys, added), f"match/{rnd}/residual")
+        remaining = seen["rows"]
+        size += added
         parts.append(new)
         run.rounds.append(RoundStat("match", rnd, size, remaining))
         if on_round is not None:

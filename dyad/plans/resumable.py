@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dyad.functions.randomness import DEFAULT_SEED
 from dyad.operators import augment, graph, matching
@@ -45,9 +46,14 @@ class RoundStore:
 
     def save(self, df: DataFrame, rel: str) -> DataFrame:
         """Write ``df`` under ``rel`` (replacing a partial earlier attempt) and read it back."""
+        return self.save_counted(df, rel)[0]
+
+    def save_counted(self, df: DataFrame, rel: str) -> tuple[DataFrame, dict]:
+        """:meth:`save`, also returning the row count observed during the write."""
         path = f"{self.root}/{rel}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        observation = Observation()
+        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path), observation.get
 
     def load(self, rel: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{rel}")
@@ -120,7 +126,7 @@ def compute_matching_resumable(
             residual, seed=seed, start_round=start,
             start_pairs=matching.union_all(earlier, simple) if earlier else None,
             on_round=on_match_round,
-            persist=lambda df, name: df if name == "start" else store.save(df, name),
+            persist=lambda df, name: (df, {"rows": df.count()}) if name == "start" else store.save_counted(df, name),
         )
         pairs = run.matching
 

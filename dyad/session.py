@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are designed for.  Adaptive execution re-plans joins
 # from runtime sizes (so small per-round sides broadcast without a static
@@ -27,6 +28,11 @@ RECOMMENDED_CONF = {
 
 WORK_DIR_CONF = "dyad.work.dir"
 
+# Largest row count of a per-round table (newly matched ids and the like)
+# that the loops broadcast instead of shuffling the big side of a join.
+BROADCAST_ROWS_CONF = "dyad.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
 
 def build_session(master: str | None = None, app_name: str = "dyad", conf: dict | None = None) -> SparkSession:
     """Return a session with :data:`RECOMMENDED_CONF` applied.
@@ -76,3 +82,26 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_counted(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
+    """:func:`materialize` that also returns aggregate ``metrics`` of the rows.
+
+    The metrics (e.g. ``rows=F.count(F.lit(1))``) are observed while the
+    checkpoint is written, so counting costs no extra job.
+    """
+    observation = Observation()
+    observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
+    out = materialize(observed)
+    return out, observation.get
+
+
+def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcast when its known row count is small.
+
+    ``rows`` must be an exact count the caller already has (the loops count
+    every round's new pairs anyway), so the broadcast side has a proven size
+    bound; above ``dyad.broadcast.maxRows`` the join shuffles both sides.
+    """
+    limit = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(df) if rows <= limit else df
