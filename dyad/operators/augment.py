@@ -41,7 +41,8 @@ from dyad.functions.randomness import (
 )
 from dyad.operators.graph import symmetric_arcs
 from dyad.operators.matching import MatchingRun, RoundStat
-from dyad.session import broadcast_if_small, materialize, materialize_counted
+from dyad.operators.hubs import hub_ids, hub_join
+from dyad.session import fits_broadcast, materialize, materialize_counted
 
 
 def _graph_keys(simple: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -55,16 +56,19 @@ def mates(matching: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def candidate_arcs(simple: DataFrame, matching: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def candidate_arcs(
+    simple: DataFrame, matching: DataFrame, keys: Sequence[str] = (), hubs: DataFrame | None = None
+) -> DataFrame:
     """``(id, nbr, mate)``: arcs from a free vertex to a covered neighbour,
-    with the neighbour's mate."""
+    with the neighbour's mate.  Arcs at ``hubs`` are joined map-side."""
     gk = _graph_keys(simple, keys)
     cov = mates(matching, keys)
     arcs = symmetric_arcs(simple, gk)
-    into_covered = arcs.join(
-        cov.select(*keys, F.col("id").alias("nbr"), "mate"), [*gk, "nbr"]
+    into_covered = hub_join(
+        arcs, cov.select(*keys, F.col("id").alias("nbr"), "mate"), "nbr", [*gk, "nbr"], "inner", hubs, gk
     )
-    return into_covered.join(cov.select(*keys, "id"), [*keys, "id"], "left_anti").select(*keys, "id", "nbr", "mate")
+    free_side = hub_join(into_covered, cov.select(*keys, "id"), "id", [*keys, "id"], "left_anti", hubs, gk)
+    return free_side.select(*keys, "id", "nbr", "mate")
 
 
 def bichromatic(arcs: DataFrame, seed: int, trial: int) -> DataFrame:
@@ -193,11 +197,13 @@ def augment_matching(
     ``persist(df, name)`` cuts lineage (a reliable checkpoint by default).
     """
     persist = persist or (lambda df, name: materialize(df))
+    spark = simple.sparkSession
     gk = _graph_keys(simple, keys)
+    hubs = hub_ids(simple, gk)
     current = persist(matching.select(*keys, "src", "dst"), "augment/start")
     sizes = _group_counts(current, keys)
     streak = {g: (start_streak or {}).get(g, 0) for g in sizes}
-    candidates = materialize(candidate_arcs(simple, current, keys).drop("mate"))
+    candidates = materialize(candidate_arcs(simple, current, keys, hubs).drop("mate"))
     run = MatchingRun(matching=current)
     for rnd in range(start_round, max_rounds + 1):
         active = [g for g in sizes if streak[g] < patience]
@@ -210,11 +216,21 @@ def augment_matching(
         paths, gains = _counted_by_group(round_paths(work, base, seed, rnd, keys), keys, active)
         gained = sum(gains.values())
         current = persist(flip_paths(current, paths, keys), f"augment/{rnd}/matching")
-        fresh = broadcast_if_small(newly_covered(paths, keys), 2 * gained)
-        kept = candidates.join(fresh, [*keys, "id"], "left_anti")
+        fresh = newly_covered(paths, keys)
+        small = fits_broadcast(spark, 2 * gained)
+        if small:
+            kept = candidates.join(F.broadcast(fresh), [*keys, "id"], "left_anti")
+        else:
+            kept = hub_join(candidates, fresh, "id", [*keys, "id"], "left_anti", hubs, gk)
         if not maximal:
-            into_fresh = symmetric_arcs(simple, gk).join(fresh.withColumnRenamed("id", "nbr"), [*gk, "nbr"])
-            added = into_fresh.join(mates(current, keys).select(*keys, "id"), [*keys, "id"], "left_anti")
+            fresh_nbrs = fresh.withColumnRenamed("id", "nbr")
+            arcs = symmetric_arcs(simple, gk)
+            if small:
+                into_fresh = arcs.join(F.broadcast(fresh_nbrs), [*gk, "nbr"])
+            else:
+                into_fresh = hub_join(arcs, fresh_nbrs, "nbr", [*gk, "nbr"], "inner", hubs, gk)
+            covered_now = mates(current, keys).select(*keys, "id")
+            added = hub_join(into_fresh, covered_now, "id", [*keys, "id"], "left_anti", hubs, gk)
             kept = kept.unionByName(added.select(*keys, "id", "nbr"))
         candidates = materialize(kept)
         for g in active:

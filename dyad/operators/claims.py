@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dyad.functions.edges import checked, high, low
 from dyad.operators.graph import simple_degrees, simple_edges, symmetric_arcs
+from dyad.operators.hubs import hub_join
 
 CLAIM = "claim_id"
 
@@ -102,18 +103,19 @@ def conflicting_vertices(claims: DataFrame) -> DataFrame:
     return claim_degrees(claims).where(F.col("degree") >= 2).select(CLAIM, "id", "degree")
 
 
-def covered_edge_counts(claims: DataFrame, simple: DataFrame) -> DataFrame:
+def covered_edge_counts(claims: DataFrame, simple: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """``(claim_id, touched)``: simple edges with at least one end covered.
 
     Computed as the sum of covered degrees minus the edges with both ends
-    covered, so the per-claim residual never has to be listed.
+    covered, so the per-claim residual never has to be listed.  Edge rows at
+    ``hubs`` are joined map-side.
     """
     cov = covered(claims)
     deg = simple_degrees(simple)
     degree_sum = cov.join(deg, "id").groupBy(CLAIM).agg(F.sum("degree").alias("degree_sum"))
+    at_src = hub_join(simple, cov.withColumnRenamed("id", "src"), "src", ["src"], "inner", hubs)
     both = (
-        simple.join(cov.withColumnRenamed("id", "src"), "src")
-        .join(cov.withColumnRenamed("id", "dst"), [CLAIM, "dst"])
+        hub_join(at_src, cov.withColumnRenamed("id", "dst"), "dst", [CLAIM, "dst"], "inner", hubs)
         .groupBy(CLAIM)
         .agg(F.count(F.lit(1)).alias("both"))
     )
@@ -122,22 +124,25 @@ def covered_edge_counts(claims: DataFrame, simple: DataFrame) -> DataFrame:
     )
 
 
-def verify_claims(claims: DataFrame, edges: DataFrame) -> DataFrame:
+def verify_claims(
+    claims: DataFrame, edges: DataFrame, simple: DataFrame | None = None, hubs: DataFrame | None = None
+) -> DataFrame:
     """One verdict per claim: ``(claim_id, valid, reason, size, maximal)``.
 
     ``reason`` is the first rule broken, in order: ``duplicate_edge``,
     ``not_subset``, ``not_matching``; else ``ok``.  ``size`` counts the
     claim's rows.  ``maximal`` holds for a valid claim that leaves no simple
-    edge with both ends uncovered.
+    edge with both ends uncovered.  ``simple`` (the simple graph of
+    ``edges``) and its ``hubs`` may be passed when already computed.
     """
     canon = read_claims(claims)
     sizes = canon.groupBy(CLAIM).agg(F.count(F.lit(1)).alias("size"))
     dup = duplicate_edges(claims).select(CLAIM).distinct().withColumn("dup", F.lit(True))
     foreign = foreign_edges(claims, edges).select(CLAIM).distinct().withColumn("foreign", F.lit(True))
     conflict = conflicting_vertices(claims).select(CLAIM).distinct().withColumn("conflict", F.lit(True))
-    simple = simple_edges(edges)
+    simple = simple_edges(edges) if simple is None else simple
     total = simple.agg(F.count(F.lit(1)).alias("edges"))
-    touched = covered_edge_counts(claims, simple)
+    touched = covered_edge_counts(claims, simple, hubs)
     reason = (
         F.when(F.col("dup"), "duplicate_edge")
         .when(F.col("foreign"), "not_subset")
@@ -255,14 +260,16 @@ def matching_summary(edges: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def free_vertices(edges: DataFrame, claims: DataFrame) -> DataFrame:
-    """Per claim, each uncovered vertex with its degree and uncovered-neighbour count."""
+def free_vertices(edges: DataFrame, claims: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+    """Per claim, each uncovered vertex with its degree and uncovered-neighbour count.
+
+    ``hubs`` of the simple graph, when given, are joined map-side.
+    """
     simple = simple_edges(edges)
     deg = simple_degrees(simple)
     cov = covered(claims)
     covered_nbrs = (
-        symmetric_arcs(simple)
-        .join(cov.withColumnRenamed("id", "nbr"), "nbr")
+        hub_join(symmetric_arcs(simple), cov.withColumnRenamed("id", "nbr"), "nbr", ["nbr"], "inner", hubs)
         .groupBy(CLAIM, "id")
         .agg(F.count(F.lit(1)).alias("covered_nbrs"))
     )

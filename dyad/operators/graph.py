@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dyad.functions.edges import checked, high, low
+from dyad.operators.hubs import hub_join
 
 
 def canonical_edges(
@@ -132,29 +133,35 @@ def top_hubs(simple: DataFrame, n: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "id", "degree")
 
 
-def leaf_vertices(simple: DataFrame) -> DataFrame:
-    """Ids with one distinct neighbour: ``(id, nbr, nbr_degree)``."""
+def leaf_vertices(simple: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+    """Ids with one distinct neighbour: ``(id, nbr, nbr_degree)``.
+
+    Many leaves may hang off one hub, so the neighbour-degree lookup joins
+    rows at ``hubs`` (see :mod:`dyad.operators.hubs`) map-side.
+    """
     deg = simple_degrees(simple)
     arcs = symmetric_arcs(simple)
     leaves = arcs.join(deg.where(F.col("degree") == 1).select("id"), "id", "left_semi")
     nbr_deg = deg.select(F.col("id").alias("nbr"), F.col("degree").alias("nbr_degree"))
-    return leaves.join(nbr_deg, "nbr").select("id", "nbr", "nbr_degree")
+    return hub_join(leaves, nbr_deg, "nbr", ["nbr"], "inner", hubs).select("id", "nbr", "nbr_degree")
+
 
+def edge_degree_triplets(simple: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+    """Every simple edge with both endpoints' distinct-neighbour counts.
 
-def edge_degree_triplets(simple: DataFrame) -> DataFrame:
-    """Every simple edge with both endpoints' distinct-neighbour counts."""
+    Edge rows at ``hubs`` are joined to the degrees map-side.
+    """
     deg = simple_degrees(simple)
-    return (
-        simple.join(deg.select(F.col("id").alias("src"), F.col("degree").alias("src_degree")), "src")
-        .join(deg.select(F.col("id").alias("dst"), F.col("degree").alias("dst_degree")), "dst")
-        .select("src", "dst", "src_degree", "dst_degree")
-    )
+    src_deg = deg.select(F.col("id").alias("src"), F.col("degree").alias("src_degree"))
+    dst_deg = deg.select(F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
+    with_src = hub_join(simple.select("src", "dst"), src_deg, "src", ["src"], "inner", hubs)
+    return hub_join(with_src, dst_deg, "dst", ["dst"], "inner", hubs).select("src", "dst", "src_degree", "dst_degree")
 
 
-def neighbor_summary(simple: DataFrame) -> DataFrame:
+def neighbor_summary(simple: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Per id: neighbour count, smallest and largest neighbour, the largest
     neighbour degree and the number of neighbours that are leaves."""
-    triplets = edge_degree_triplets(simple)
+    triplets = edge_degree_triplets(simple, hubs)
     arcs = triplets.select(
         F.col("src").alias("id"), F.col("dst").alias("nbr"), F.col("dst_degree").alias("nbr_degree")
     ).unionByName(

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from dyad.functions.edges import high, low
 from dyad.functions.randomness import COIN, DEFAULT_SEED, PROPOSE, fair_coin, random_key
 from dyad.operators.graph import symmetric_arcs
-from dyad.session import broadcast_if_small, materialize, materialize_counted
+from dyad.operators.hubs import hub_ids, hub_join
+from dyad.session import fits_broadcast, materialize, materialize_counted
 
 MATCHING_COLUMNS = ("src", "dst")
 
@@ -130,21 +131,29 @@ def matched_ids(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return pairs.select(*keys, F.col("src").alias("id")).unionByName(pairs.select(*keys, F.col("dst").alias("id")))
 
 
-def retire(residual: DataFrame, pairs: DataFrame, keys: Sequence[str] = (), pair_count: int | None = None) -> DataFrame:
+def retire(
+    residual: DataFrame,
+    pairs: DataFrame,
+    keys: Sequence[str] = (),
+    pair_count: int | None = None,
+    hubs: DataFrame | None = None,
+) -> DataFrame:
     """Drop residual edges with an end in ``pairs``.
 
-    With the exact ``pair_count`` known, a small set of matched ids is
-    broadcast, so the residual edges are filtered where they lie instead of
-    being shuffled.
+    With the exact ``pair_count`` known and small, the matched ids are
+    broadcast, so the residual edges are filtered where they lie.  Otherwise
+    both anti-joins shuffle, with the edges at ``hubs`` handled map-side.
     """
     ends = matched_ids(pairs, keys)
-    if pair_count is not None:
-        ends = broadcast_if_small(ends, 2 * pair_count)
-    return (
-        residual.join(ends.withColumnRenamed("id", "src"), [*keys, "src"], "left_anti")
-        .join(ends.withColumnRenamed("id", "dst"), [*keys, "dst"], "left_anti")
-        .select(*keys, "src", "dst")
-    )
+    src_ends = ends.withColumnRenamed("id", "src")
+    dst_ends = ends.withColumnRenamed("id", "dst")
+    if pair_count is not None and fits_broadcast(residual.sparkSession, 2 * pair_count):
+        kept = residual.join(F.broadcast(src_ends), [*keys, "src"], "left_anti")
+        kept = kept.join(F.broadcast(dst_ends), [*keys, "dst"], "left_anti")
+    else:
+        kept = hub_join(residual, src_ends, "src", [*keys, "src"], "left_anti", hubs, keys)
+        kept = hub_join(kept, dst_ends, "dst", [*keys, "dst"], "left_anti", hubs, keys)
+    return kept.select(*keys, "src", "dst")
 
 
 def matching_round(
@@ -205,6 +214,7 @@ def maximal_matching(
     parts: list[DataFrame] = [] if start_pairs is None else [start_pairs]
     size = 0 if start_pairs is None else start_pairs.count()
     run = MatchingRun(matching=None)
+    hubs = None
     rnd = start_round - 1
     while remaining > 0:
         rnd += 1
@@ -212,7 +222,9 @@ def maximal_matching(
             raise RoundLimitError(f"matching not maximal after {max_rounds} rounds")
         new, seen = persist(round_pairs(residual, seed, rnd, keys, lone_pairs=True), f"match/{rnd}/pairs")
         added = seen["rows"]
-        residual, seen = persist(retire(residual, new, keys, added), f"match/{rnd}/residual")
+        if hubs is None and not fits_broadcast(residual.sparkSession, 2 * added):
+            hubs = hub_ids(residual, keys)
+        residual, seen = persist(retire(residual, new, keys, added, hubs), f"match/{rnd}/residual")
         remaining = seen["rows"]
         size += added
         parts.append(new)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dyad.functions.randomness import DEFAULT_SEED
 from dyad.operators import augment, claims, graph, matching
+from dyad.operators.hubs import hub_ids
 from dyad.session import materialize, work_dir
 from dyad.sources.tables import read_table
 from dyad.sources.text import write_claims
@@ -33,7 +34,8 @@ def verify_claims(spark: SparkSession, tables: str, output: str | None = None, f
     table as Parquet; with ``fail_on_invalid`` the job then ends with an
     error when any claim is invalid."""
     mc, fl = _load(spark, tables)
-    verdict = claims.verify_claims(mc, fl)
+    simple = materialize(graph.simple_edges(fl))
+    verdict = claims.verify_claims(mc, fl, simple, hub_ids(simple))
     path = output or work_dir(spark, "claim-verdicts")
     verdict.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
@@ -98,7 +100,7 @@ def matching_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def free_vertices(spark: SparkSession, tables: str) -> DataFrame:
     mc, fl = _load(spark, tables)
-    return claims.free_vertices(fl, mc)
+    return claims.free_vertices(fl, mc, hub_ids(materialize(graph.simple_edges(fl))))
 
 
 def residual_edges(spark: SparkSession, tables: str) -> DataFrame:

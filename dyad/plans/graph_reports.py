@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dyad.operators import graph
+from dyad.operators.hubs import hub_ids
+from dyad.session import materialize
 from dyad.sources.tables import copurchase_counts, copurchase_edges, part_supplier_edges, read_table
 
 
@@ -58,16 +60,21 @@ def top_hubs(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
     return graph.top_hubs(graph.simple_edges(_links(spark, tables)), n)
 
 
+def _simple_with_hubs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    simple = materialize(graph.simple_edges(_links(spark, tables)))
+    return simple, hub_ids(simple)
+
+
 def leaf_vertices(spark: SparkSession, tables: str) -> DataFrame:
-    return graph.leaf_vertices(graph.simple_edges(_links(spark, tables)))
+    return graph.leaf_vertices(*_simple_with_hubs(spark, tables))
 
 
 def edge_degree_triplets(spark: SparkSession, tables: str) -> DataFrame:
-    return graph.edge_degree_triplets(graph.simple_edges(_links(spark, tables)))
+    return graph.edge_degree_triplets(*_simple_with_hubs(spark, tables))
 
 
 def neighbor_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return graph.neighbor_summary(graph.simple_edges(_links(spark, tables)))
+    return graph.neighbor_summary(*_simple_with_hubs(spark, tables))
 
 
 def graph_profile(spark: SparkSession, tables: str) -> DataFrame:

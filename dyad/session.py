@@ -79,9 +79,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     A reliable checkpoint survives the loss of executors, unlike a local
     one, and keeps each loop round's plan from growing with the rounds.
+    The rows are first coalesced (without a shuffle) to at most
+    ``spark.sql.shuffle.partitions`` partitions: loop state built from
+    unions of map-side and shuffled joins would otherwise gain partitions,
+    and tasks, every round.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(partitions).checkpoint(eager=True)
 
 
 def materialize_counted(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
@@ -96,6 +101,11 @@ def materialize_counted(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
     return out, observation.get
 
 
+def fits_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether ``rows`` (an exact count) is within ``dyad.broadcast.maxRows``."""
+    return rows <= int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for broadcast when its known row count is small.
 
@@ -103,5 +113,4 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     every round's new pairs anyway), so the broadcast side has a proven size
     bound; above ``dyad.broadcast.maxRows`` the join shuffles both sides.
     """
-    limit = int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(df) if rows <= limit else df
+    return F.broadcast(df) if fits_broadcast(df.sparkSession, rows) else df

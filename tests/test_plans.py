@@ -44,3 +44,28 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_claim_expansion_is_a_broadcast(spark, data_dir):
     plan = plan_text(claim_jobs.residual_edges(spark, f"{data_dir}/sf0.001"))
     assert "CartesianProduct" not in plan
+
+
+def test_hub_and_shuffle_paths_give_the_same_results(spark, data_dir):
+    """Forcing every vertex of degree 3+ to be a hub and every per-round side
+    to be shuffled must not change any result."""
+    from dyad.plans import matching_jobs
+
+    tables = f"{data_dir}/sf0.001"
+    jobs = [
+        (graph_reports.neighbor_summary, ()),
+        (graph_reports.leaf_vertices, ()),
+        (claim_jobs.verify_claims, ()),
+        (claim_jobs.free_vertices, ()),
+        (claim_jobs.augment_matching, ()),
+        (matching_jobs.maximal_matching, ()),
+    ]
+    plain = [sorted(tuple(r) for r in job(spark, tables, *args).collect()) for job, args in jobs]
+    spark.conf.set("dyad.hub.minDegree", "3")
+    spark.conf.set("dyad.broadcast.maxRows", "0")
+    try:
+        forced = [sorted(tuple(r) for r in job(spark, tables, *args).collect()) for job, args in jobs]
+    finally:
+        spark.conf.unset("dyad.hub.minDegree")
+        spark.conf.unset("dyad.broadcast.maxRows")
+    assert plain == forced
