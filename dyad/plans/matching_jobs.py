@@ -191,3 +191,34 @@ def matching_round(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -
 def maximal_matching(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED, max_rounds: int = 200) -> DataFrame:
     """Proposal rounds until no friendship has two unmatched users."""
     return matching.maximal_matching(_friend_graph(spark, tables), seed=seed, max_rounds=max_rounds).matching
+
+
+def matching_bounds(spark: SparkSession, tables: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How far the friendship matching may be from a maximum matching.
+
+    One row: ``size`` of the computed matching, ``vertices`` of the simple
+    graph, the upper bounds on any matching (``2 * size``, as the computed
+    matching is maximal, and half the vertices) with their minimum, and the
+    three-edge augmenting paths still present (``remaining_paths``, counted
+    by ordered choice of free ends) at ``pairs_with_paths`` matched pairs.
+    No remaining path means the matching is within 2/3 of the maximum.
+    """
+    links = read_table(spark, tables, "friend_links")
+    result = _match_and_write(links, output, "matching", seed)
+    simple = materialize(graph.simple_edges(links))
+    left = augment.remaining_augmenting_paths(simple, result.matching).agg(
+        F.count(F.lit(1)).alias("pairs_with_paths"),
+        F.coalesce(F.sum("paths"), F.lit(0)).cast("bigint").alias("remaining_paths"),
+    )
+    size = result.matching.agg(F.count(F.lit(1)).alias("size"))
+    bound_pairs = 2 * F.col("size")
+    bound_vertices = F.floor(F.lit(result.vertices) / 2).cast("bigint")
+    return size.crossJoin(left).select(
+        "size",
+        F.lit(result.vertices).cast("bigint").alias("vertices"),
+        bound_pairs.alias("bound_maximal"),
+        bound_vertices.alias("bound_vertices"),
+        F.least(bound_pairs, bound_vertices).alias("upper_bound"),
+        "pairs_with_paths",
+        "remaining_paths",
+    )

@@ -169,3 +169,17 @@ def test_coins_are_fair(spark):
     coins = matching.flip_coins(ids, 42, 1)
     ones = coins.where("coin = 1").count()
     assert abs(ones / 20000 - 0.5) <= 5 / 20000 ** 0.5
+
+
+def test_matching_bounds_hold(spark, data_dir):
+    from dyad.plans.matching_jobs import compute_matching, matching_bounds
+    from dyad.sources.tables import read_table
+    from tests.laws import three_edge_paths
+
+    tables = f"{data_dir}/sf0.001"
+    row = matching_bounds(spark, tables).collect()[0]
+    edges = [tuple(r) for r in read_table(spark, tables, "friend_links").collect()]
+    assert row.size <= row.upper_bound == min(2 * row.size, row.vertices // 2)
+    pairs = [tuple(r) for r in compute_matching(spark, tables).collect()]
+    assert len(pairs) == row.size
+    assert row.remaining_paths == three_edge_paths(pairs, edges)
