@@ -133,6 +133,48 @@ def top_hubs(simple: DataFrame, n: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "id", "degree")
 
 
+def triplets(edges: DataFrame, vertices: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+    """Every edge with both endpoints' attributes: ``(src, dst, src_attr, dst_attr)``.
+
+    ``vertices`` has an ``id`` column and any attribute columns, which are
+    packed into one struct per endpoint; an endpoint without a vertex row
+    gets a null struct.  Edge rows at ``hubs`` are joined map-side.
+    """
+    attrs = [c for c in vertices.columns if c != "id"]
+    packed = vertices.select("id", F.struct(*attrs).alias("attr"))
+    src_side = packed.select(F.col("id").alias("src"), F.col("attr").alias("src_attr"))
+    dst_side = packed.select(F.col("id").alias("dst"), F.col("attr").alias("dst_attr"))
+    with_src = hub_join(edges, src_side, "src", ["src"], "left", hubs)
+    return hub_join(with_src, dst_side, "dst", ["dst"], "left", hubs).select(
+        *[c for c in edges.columns], "src_attr", "dst_attr"
+    )
+
+
+def aggregate_neighbors(simple: DataFrame, vertices: DataFrame | None, *aggs, where=None) -> DataFrame:
+    """Reduce over each vertex's neighbours: ``(id, <aggs>)``.
+
+    The arcs ``(id, nbr)`` of the simple graph carry the neighbour's
+    attributes from ``vertices`` (an ``id`` column plus attributes, renamed
+    ``nbr_<name>``) when given; ``where`` filters the arcs first.  The
+    aggregates are any Spark aggregate columns (``max_by``, ``bool_and``,
+    ``bit_or``, ...), combined map-side before the shuffle.
+    """
+    arcs = symmetric_arcs(simple)
+    if vertices is not None:
+        renamed = vertices.select(
+            F.col("id").alias("nbr"), *[F.col(c).alias(f"nbr_{c}") for c in vertices.columns if c != "id"]
+        )
+        arcs = arcs.join(renamed, "nbr", "left")
+    if where is not None:
+        arcs = arcs.where(where)
+    return arcs.groupBy("id").agg(*aggs)
+
+
+def matched_pairs(labelled: DataFrame, flag: str = "matched") -> DataFrame:
+    """The pairs ``(src, dst)`` of an edge table whose ``flag`` column is true."""
+    return labelled.where(F.col(flag)).select("src", "dst")
+
+
 def leaf_vertices(simple: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Ids with one distinct neighbour: ``(id, nbr, nbr_degree)``.
 

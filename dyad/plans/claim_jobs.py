@@ -181,7 +181,7 @@ def color_coded_augment(spark: SparkSession, tables: str, seed: int = DEFAULT_SE
     return augment.color_coded_augment(simple, valid, seed=seed, trials=trials, keys=KEYS)
 
 
-# Reference SQL (DuckDB, over the tables as views of the same names) stating
+# SQL (DuckDB, over the tables as views of the same names) stating
 # each deterministic claim job's result independently of the code above.
 
 _CLAIM_CTES = """

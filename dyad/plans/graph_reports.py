@@ -104,7 +104,7 @@ def copurchase_graph_profile(spark: SparkSession, tables: str) -> DataFrame:
     return sparse.unionByName(dense).unionByName(hub)
 
 
-# Reference SQL (DuckDB, over the tables as views of the same names) stating
+# SQL (DuckDB, over the tables as views of the same names) stating
 # each report's result independently of the DataFrame code above.
 
 _SIMPLE = """

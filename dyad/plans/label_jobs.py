@@ -29,7 +29,8 @@ def undominated_vertices(spark: SparkSession, tables: str) -> DataFrame:
     return labels.undominated_vertices(*_load(spark, tables))
 
 
-# Reference SQL (DuckDB, over the tables as views of the same names).
+# SQL (DuckDB, over the tables as views of the same names) stating each
+# job's exact result.
 
 _LABEL_CTES = """
 simple AS (SELECT DISTINCT least(src, dst) AS src, greatest(src, dst) AS dst

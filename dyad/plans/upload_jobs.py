@@ -55,7 +55,8 @@ def match_uploaded_graphs(spark: SparkSession, tables: str, seed: int = DEFAULT_
     return matching.maximal_matching(edges, seed=seed, keys=(uploads.FILE,)).matching
 
 
-# Reference SQL (DuckDB, over the tables as views of the same names).  A
+# SQL (DuckDB, over the tables as views of the same names) stating each
+# job's exact result.  A
 # field is trimmed of characters with code 0-32 and must be an optionally
 # signed run of ASCII digits that fits a signed 64-bit integer.
 

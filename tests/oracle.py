@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the DuckDB result of a reference statement."""
+"""Comparing a DataFrame with the DuckDB result of an SQL statement."""
 
 from __future__ import annotations
 

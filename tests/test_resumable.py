@@ -12,17 +12,17 @@ from dyad.plans import matching_jobs, resumable
 
 def test_stop_and_resume_equals_uninterrupted(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
-    reference = sorted(tuple(r) for r in matching_jobs.compute_matching(spark, tables).collect())
+    uninterrupted = sorted(tuple(r) for r in matching_jobs.compute_matching(spark, tables).collect())
     out = f"{scratch}/resumable-{uuid.uuid4().hex[:8]}"
     for stop in (2, 3):
         with pytest.raises(InterruptedError):
             resumable.compute_matching_resumable(spark, tables, out, stop_after=stop)
     final = sorted(tuple(r) for r in resumable.compute_matching_resumable(spark, tables, out).collect())
-    assert final == reference
+    assert final == uninterrupted
     files = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(files) == 1
     with open(f"{out}/{files[0]}") as fh:
         lines = sorted(fh.read().split())
-    assert lines == sorted(f"{a},{b},1" for a, b in reference)
+    assert lines == sorted(f"{a},{b},1" for a, b in uninterrupted)
     again = sorted(tuple(r) for r in resumable.compute_matching_resumable(spark, tables, out).collect())
-    assert again == reference
+    assert again == uninterrupted

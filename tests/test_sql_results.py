@@ -1,4 +1,4 @@
-"""Every deterministic job equals its reference SQL, on the small tables and
+"""Every deterministic job equals the SQL statement of its result, on the small tables and
 on the odd ones (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
@@ -52,6 +52,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+def test_job_matches_its_sql(spark, data_dir, folder, name, job, sql):
     tables = f"{data_dir}/{folder}"
     assert_same(job(spark, tables), sql, tables)
