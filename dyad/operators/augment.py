@@ -177,6 +177,7 @@ def augment_matching(
     start_round: int = 1,
     start_streak: dict | None = None,
     persist=None,
+    hubs: DataFrame | None | str = "find",
 ) -> MatchingRun:
     """Rounds of three-edge augmentation until growth stalls.
 
@@ -195,11 +196,13 @@ def augment_matching(
 
     ``start_round`` and ``start_streak`` resume a run from a saved matching;
     ``persist(df, name)`` cuts lineage (a reliable checkpoint by default).
+    ``hubs`` of the graph are found unless passed in (``None`` for none).
     """
     persist = persist or (lambda df, name: materialize(df))
     spark = simple.sparkSession
     gk = _graph_keys(simple, keys)
-    hubs = hub_ids(simple, gk)
+    if isinstance(hubs, str):
+        hubs = hub_ids(simple, gk)
     current = persist(matching.select(*keys, "src", "dst"), "augment/start")
     sizes = _group_counts(current, keys)
     streak = {g: (start_streak or {}).get(g, 0) for g in sizes}

@@ -208,6 +208,7 @@ def maximal_matching(
     lineage of each round's tables and returns them with their row count;
     it defaults to a reliable checkpoint that counts while it writes.
     """
+    fused = persist is None
     persist = persist or (lambda df, name: materialize_counted(df, rows=F.count(F.lit(1))))
     residual, seen = persist(simple.select(*keys, "src", "dst"), "start")
     remaining = seen["rows"]
@@ -220,12 +221,18 @@ def maximal_matching(
         rnd += 1
         if rnd - start_round + 1 > max_rounds:
             raise RoundLimitError(f"matching not maximal after {max_rounds} rounds")
-        new, seen = persist(round_pairs(residual, seed, rnd, keys, lone_pairs=True), f"match/{rnd}/pairs")
-        added = seen["rows"]
-        if hubs is None and not fits_broadcast(residual.sparkSession, 2 * added):
-            hubs = hub_ids(residual, keys)
-        residual, seen = persist(retire(residual, new, keys, added, hubs), f"match/{rnd}/residual")
-        remaining = seen["rows"]
+        if fused and fits_broadcast(residual.sparkSession, 2 * remaining):
+            # A round pairs at most as many vertices as the residual has
+            # edges, so the new ids are known to fit a broadcast before the
+            # round runs: pairs and residual are then written in one job.
+            new, residual, added, remaining = _fused_round(residual, seed, rnd, keys, remaining)
+        else:
+            new, seen = persist(round_pairs(residual, seed, rnd, keys, lone_pairs=True), f"match/{rnd}/pairs")
+            added = seen["rows"]
+            if hubs is None and not fits_broadcast(residual.sparkSession, 2 * added):
+                hubs = hub_ids(residual, keys)
+            residual, seen = persist(retire(residual, new, keys, added, hubs), f"match/{rnd}/residual")
+            remaining = seen["rows"]
         size += added
         parts.append(new)
         run.rounds.append(RoundStat("match", rnd, size, remaining))
@@ -235,6 +242,25 @@ def maximal_matching(
     return run
 
 
+def _fused_round(residual: DataFrame, seed: int, rnd: int, keys: Sequence[str], edges: int):
+    """One round whose pairs and new residual are checkpointed together.
+
+    The pairs feed both the output rows and the broadcast anti-joins; Spark
+    reuses their shuffles within the one job.
+    """
+    new = round_pairs(residual, seed, rnd, keys, lone_pairs=True)
+    kept = retire(residual, new, keys, pair_count=edges)
+    tagged = new.withColumn("pair", F.lit(True)).unionByName(kept.withColumn("pair", F.lit(False)))
+    state, seen = materialize_counted(
+        tagged,
+        pairs=F.count(F.when(F.col("pair"), True)),
+        edges=F.count(F.when(~F.col("pair"), True)),
+    )
+    pairs = state.where(F.col("pair")).drop("pair")
+    rest = state.where(~F.col("pair")).drop("pair")
+    return pairs, rest, seen["pairs"], seen["edges"]
+
+
 def union_all(parts: list[DataFrame], like: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Union of pair tables; an empty table shaped like ``like`` when there are none."""
     cols = [*keys, "src", "dst"]

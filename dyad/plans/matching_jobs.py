@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from dyad.functions.randomness import DEFAULT_SEED
 from dyad.operators import augment, bipartite, graph, matching
 from dyad.operators.claims import verify_claims
+from dyad.operators.hubs import hubs_and_vertices
 from dyad.session import materialize, work_dir
 from dyad.sources.tables import copurchase_edges, read_table
 from dyad.sources.text import write_matching
@@ -60,11 +61,11 @@ def match_edges(
     """
     spark = edges.sparkSession
     simple = materialize(graph.simple_edges(edges, src, dst))
-    vertices = graph.symmetric_arcs(simple).select("id").distinct().count()
+    hubs, vertices = hubs_and_vertices(simple)
     first = matching.maximal_matching(simple, seed=seed, max_rounds=max_rounds)
     second = augment.augment_matching(
         simple, first.matching, seed=seed, min_gain=min_gain, patience=patience,
-        max_rounds=augment_rounds, maximal=True,
+        max_rounds=augment_rounds, maximal=True, hubs=hubs,
     )
     return MatchingResult(second.matching, _trace(spark, first.rounds + second.rounds, vertices), vertices)
 
