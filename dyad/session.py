@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.session.timeZone": "UTC",
+    # Loops checkpoint every round; let Spark delete checkpoint files of
+    # rounds that are no longer referenced instead of keeping them all.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 WORK_DIR_CONF = "dyad.work.dir"
