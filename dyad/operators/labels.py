@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dyad.operators.graph import simple_degrees, symmetric_arcs
+from dyad.operators.hubs import hub_join
 
 
 def vertex_membership(labels: DataFrame) -> DataFrame:
@@ -42,17 +43,21 @@ def independent_set_violations(simple: DataFrame, labels: DataFrame) -> DataFram
     )
 
 
-def undominated_vertices(simple: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(id, degree)``: non-members of the graph with no member neighbour."""
+def undominated_vertices(simple: DataFrame, labels: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+    """``(id, degree)``: non-members of the graph with no member neighbour.
+
+    Arcs into ``hubs`` are checked map-side.
+    """
     m = members(labels)
-    dominated = symmetric_arcs(simple).join(m.withColumnRenamed("id", "nbr"), "nbr", "left_semi").select("id").distinct()
+    arcs = symmetric_arcs(simple)
+    dominated = hub_join(arcs, m.withColumnRenamed("id", "nbr"), "nbr", ["nbr"], "left_semi", hubs).select("id").distinct()
     return simple_degrees(simple).join(m, "id", "left_anti").join(dominated, "id", "left_anti")
 
 
-def verify_independent_set(simple: DataFrame, labels: DataFrame) -> DataFrame:
+def verify_independent_set(simple: DataFrame, labels: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """One row ``(independent, maximal, size)`` for the members of ``labels``."""
     violations = independent_set_violations(simple, labels).agg(F.count(F.lit(1)).alias("violations"))
-    undominated = undominated_vertices(simple, labels).agg(F.count(F.lit(1)).alias("undominated"))
+    undominated = undominated_vertices(simple, labels, hubs).agg(F.count(F.lit(1)).alias("undominated"))
     size = members(labels).agg(F.count(F.lit(1)).alias("size"))
     independent = F.col("violations") == 0
     return (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dyad.operators import graph, labels
+from dyad.operators.hubs import hub_ids
+from dyad.session import materialize
 from dyad.sources.tables import read_table
 
 
@@ -18,7 +20,9 @@ def read_vertex_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def verify_independent_set(spark: SparkSession, tables: str) -> DataFrame:
-    return labels.verify_independent_set(*_load(spark, tables))
+    simple, labelled = _load(spark, tables)
+    simple = materialize(simple)
+    return labels.verify_independent_set(simple, labelled, hub_ids(simple))
 
 
 def independent_set_violations(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,7 +30,9 @@ def independent_set_violations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def undominated_vertices(spark: SparkSession, tables: str) -> DataFrame:
-    return labels.undominated_vertices(*_load(spark, tables))
+    simple, labelled = _load(spark, tables)
+    simple = materialize(simple)
+    return labels.undominated_vertices(simple, labelled, hub_ids(simple))
 
 
 # SQL (DuckDB, over the tables as views of the same names) stating each

@@ -23,3 +23,15 @@ def test_celebrity_matched_once(spark):
     out = [tuple(r) for r in bipartite_maximal_matching(df, "follower", "followee").collect()]
     assert sum(1 for _, b in out if b == 0) == 1
     assert len(out) == 2
+
+
+def test_shuffled_path_matches_broadcast_path(spark):
+    rows = [(i % 37, (i * 7) % 11) for i in range(400)] + [(i, 3) for i in range(50, 90)]
+    df = spark.createDataFrame(rows, "l long, r long")
+    plain = sorted(tuple(r) for r in bipartite_maximal_matching(df, "l", "r").collect())
+    spark.conf.set("dyad.broadcast.maxRows", "0")
+    try:
+        forced = sorted(tuple(r) for r in bipartite_maximal_matching(df, "l", "r").collect())
+    finally:
+        spark.conf.unset("dyad.broadcast.maxRows")
+    assert plain == forced

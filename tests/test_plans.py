@@ -8,7 +8,7 @@ import re
 import pytest
 
 from dyad.operators import augment, graph, matching
-from dyad.plans import claim_jobs, graph_reports
+from dyad.plans import claim_jobs, graph_reports, label_jobs
 from dyad.sources.tables import read_table
 
 
@@ -58,6 +58,8 @@ def test_hub_and_shuffle_paths_give_the_same_results(spark, data_dir):
         (claim_jobs.verify_claims, ()),
         (claim_jobs.free_vertices, ()),
         (claim_jobs.augment_matching, ()),
+        (label_jobs.undominated_vertices, ()),
+        (label_jobs.verify_independent_set, ()),
         (matching_jobs.maximal_matching, ()),
     ]
     plain = [sorted(tuple(r) for r in job(spark, tables, *args).collect()) for job, args in jobs]
