@@ -57,17 +57,30 @@ def mates(matching: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def candidate_arcs(
-    simple: DataFrame, matching: DataFrame, keys: Sequence[str] = (), hubs: DataFrame | None = None
+    simple: DataFrame,
+    matching: DataFrame,
+    keys: Sequence[str] = (),
+    hubs: DataFrame | None = None,
+    small: bool = False,
 ) -> DataFrame:
     """``(id, nbr, mate)``: arcs from a free vertex to a covered neighbour,
-    with the neighbour's mate.  Arcs at ``hubs`` are joined map-side."""
+    with the neighbour's mate.
+
+    With ``small`` (the caller has counted the matching and it fits a
+    broadcast) the covered ids are broadcast and the arcs never shuffle;
+    otherwise arcs at ``hubs`` are joined map-side and the rest shuffle.
+    """
     gk = _graph_keys(simple, keys)
     cov = mates(matching, keys)
     arcs = symmetric_arcs(simple, gk)
-    into_covered = hub_join(
-        arcs, cov.select(*keys, F.col("id").alias("nbr"), "mate"), "nbr", [*gk, "nbr"], "inner", hubs, gk
-    )
-    free_side = hub_join(into_covered, cov.select(*keys, "id"), "id", [*keys, "id"], "left_anti", hubs, gk)
+    nbr_side = cov.select(*keys, F.col("id").alias("nbr"), "mate")
+    id_side = cov.select(*keys, "id")
+    if small:
+        into_covered = arcs.join(F.broadcast(nbr_side), [*gk, "nbr"])
+        free_side = into_covered.join(F.broadcast(id_side), [*keys, "id"], "left_anti")
+    else:
+        into_covered = hub_join(arcs, nbr_side, "nbr", [*gk, "nbr"], "inner", hubs, gk)
+        free_side = hub_join(into_covered, id_side, "id", [*keys, "id"], "left_anti", hubs, gk)
     return free_side.select(*keys, "id", "nbr", "mate")
 
 
@@ -101,10 +114,18 @@ def accept_free_proposals(
     )
 
 
-def augmenting_paths(matching: DataFrame, accepted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``(free_src, src, dst, free_dst)`` for matched pairs whose two ends accepted."""
+def augmenting_paths(
+    matching: DataFrame, accepted: DataFrame, keys: Sequence[str] = (), small: bool = False
+) -> DataFrame:
+    """``(free_src, src, dst, free_dst)`` for matched pairs whose two ends accepted.
+
+    Acceptances are at most the covered ids, so a matching counted small
+    enough to broadcast bounds them too (``small``).
+    """
     at_src = accepted.select(*keys, F.col("id").alias("src"), F.col("proposer").alias("free_src"))
     at_dst = accepted.select(*keys, F.col("id").alias("dst"), F.col("proposer").alias("free_dst"))
+    if small:
+        at_src, at_dst = F.broadcast(at_src), F.broadcast(at_dst)
     return (
         matching.join(at_src, [*keys, "src"])
         .join(at_dst, [*keys, "dst"])
@@ -113,16 +134,23 @@ def augmenting_paths(matching: DataFrame, accepted: DataFrame, keys: Sequence[st
 
 
 def round_paths(
-    candidates: DataFrame, matching: DataFrame, seed: int, rnd: int, keys: Sequence[str] = ()
+    candidates: DataFrame, matching: DataFrame, seed: int, rnd: int, keys: Sequence[str] = (), small: bool = False
 ) -> DataFrame:
     """Propose, accept and pair up: the vertex-disjoint paths of one round."""
     accepted = accept_free_proposals(free_proposals(candidates, seed, rnd, keys), seed, rnd, keys)
-    return augmenting_paths(matching, accepted, keys)
+    return augmenting_paths(matching, accepted, keys, small)
 
 
-def flip_paths(matching: DataFrame, paths: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Replace each path's middle pair by its two outer pairs."""
-    kept = matching.join(paths.select(*keys, "src", "dst"), [*keys, "src", "dst"], "left_anti")
+def flip_paths(matching: DataFrame, paths: DataFrame, keys: Sequence[str] = (), small: bool = False) -> DataFrame:
+    """Replace each path's middle pair by its two outer pairs.
+
+    There are at most as many paths as pairs, so with ``small`` (a matching
+    counted small enough to broadcast) the paths are broadcast.
+    """
+    middles = paths.select(*keys, "src", "dst")
+    if small:
+        middles = F.broadcast(middles)
+    kept = matching.join(middles, [*keys, "src", "dst"], "left_anti")
     left = paths.select(*keys, low("free_src", "src").alias("src"), high("free_src", "src").alias("dst"))
     right = paths.select(*keys, low("dst", "free_dst").alias("src"), high("dst", "free_dst").alias("dst"))
     return kept.select(*keys, "src", "dst").unionByName(left).unionByName(right)
@@ -206,7 +234,8 @@ def augment_matching(
     current = persist(matching.select(*keys, "src", "dst"), "augment/start")
     sizes = _group_counts(current, keys)
     streak = {g: (start_streak or {}).get(g, 0) for g in sizes}
-    candidates = materialize(candidate_arcs(simple, current, keys, hubs).drop("mate"))
+    small = fits_broadcast(spark, 2 * sum(sizes.values()))
+    candidates = materialize(candidate_arcs(simple, current, keys, hubs, small).drop("mate"))
     run = MatchingRun(matching=current)
     for rnd in range(start_round, max_rounds + 1):
         active = [g for g in sizes if streak[g] < patience]
@@ -216,11 +245,14 @@ def augment_matching(
         if keys and len(active) < len(sizes):
             work = _only_groups(work, keys, active)
             base = _only_groups(current, keys, active)
-        paths, gains = _counted_by_group(round_paths(work, base, seed, rnd, keys), keys, active)
+        # The pairs after this round number at most twice those before it.
+        small = fits_broadcast(spark, 4 * sum(sizes.values()))
+        paths, gains = _counted_by_group(round_paths(work, base, seed, rnd, keys, small), keys, active)
         gained = sum(gains.values())
-        current = persist(flip_paths(current, paths, keys), f"augment/{rnd}/matching")
+        current = persist(flip_paths(current, paths, keys, small), f"augment/{rnd}/matching")
         fresh = newly_covered(paths, keys)
         small = fits_broadcast(spark, 2 * gained)
+        covered_small = fits_broadcast(spark, 2 * sum(sizes.values()) + 2 * gained)
         if small:
             kept = candidates.join(F.broadcast(fresh), [*keys, "id"], "left_anti")
         else:
@@ -233,7 +265,10 @@ def augment_matching(
             else:
                 into_fresh = hub_join(arcs, fresh_nbrs, "nbr", [*gk, "nbr"], "inner", hubs, gk)
             covered_now = mates(current, keys).select(*keys, "id")
-            added = hub_join(into_fresh, covered_now, "id", [*keys, "id"], "left_anti", hubs, gk)
+            if covered_small:
+                added = into_fresh.join(F.broadcast(covered_now), [*keys, "id"], "left_anti")
+            else:
+                added = hub_join(into_fresh, covered_now, "id", [*keys, "id"], "left_anti", hubs, gk)
             kept = kept.unionByName(added.select(*keys, "id", "nbr"))
         candidates = materialize(kept)
         for g in active:
@@ -258,13 +293,22 @@ def color_coded_augment(
 
     Each trial finds vertex-disjoint augmenting paths inside the
     two-colour subgraph of the current matching and flips them in the whole
-    matching.
+    matching.  The matching is counted at every checkpoint, and while it is
+    small enough to broadcast, every join against it is map-side.
     """
-    current = materialize(matching.select(*keys, "src", "dst"))
+    spark = simple.sparkSession
+    gk = _graph_keys(simple, keys)
+    current, seen = materialize_counted(matching.select(*keys, "src", "dst"), rows=F.count(F.lit(1)))
+    size = seen["rows"]
+    hubs = None if fits_broadcast(spark, 4 * size) else hub_ids(simple, gk)
     for trial in range(1, trials + 1):
-        work = bichromatic(candidate_arcs(simple, current, keys), seed, trial)
-        paths = round_paths(work, current, seed, trial, keys)
-        current = materialize(flip_paths(current, paths, keys))
+        small = fits_broadcast(spark, 4 * size)
+        if not small and hubs is None:
+            hubs = hub_ids(simple, gk)
+        work = bichromatic(candidate_arcs(simple, current, keys, hubs, small), seed, trial)
+        paths = round_paths(work, current, seed, trial, keys, small)
+        current, seen = materialize_counted(flip_paths(current, paths, keys, small), rows=F.count(F.lit(1)))
+        size = seen["rows"]
     return current
 
 
