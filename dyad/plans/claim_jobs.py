@@ -31,8 +31,12 @@ class InvalidClaimError(RuntimeError):
 
 def verify_claims(spark: SparkSession, tables: str, output: str | None = None, fail_on_invalid: bool = False) -> DataFrame:
     """Check every claim against the friendship graph and write the verdict
-    table as Parquet; with ``fail_on_invalid`` the job then ends with an
-    error when any claim is invalid."""
+    table as Parquet.
+
+    Run as a scheduled job with ``fail_on_invalid=True``, it then ends with an
+    error (a failed application) when any claim is invalid; by default it
+    returns the verdicts for inspection.
+    """
     mc, fl = _load(spark, tables)
     simple = materialize(graph.simple_edges(fl))
     verdict = claims.verify_claims(mc, fl, simple, hub_ids(simple))

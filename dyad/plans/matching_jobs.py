@@ -14,6 +14,7 @@ under the session's work folder (see :func:`dyad.session.work_dir`).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from dyad.sources.text import write_matching
 
 TRACE_SCHEMA = "phase string, round int, matching_size bigint, free_vertices bigint"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class MatchingResult:
@@ -67,6 +70,9 @@ def match_edges(
         simple, first.matching, seed=seed, min_gain=min_gain, patience=patience,
         max_rounds=augment_rounds, maximal=True, hubs=hubs,
     )
+    for phase, rounds in (("match", first.rounds), ("augment", second.rounds)):
+        final = rounds[-1].matching_size if rounds else 0
+        log.info("%s phase: %d rounds, matching size %d", phase, len(rounds), final)
     return MatchingResult(second.matching, _trace(spark, first.rounds + second.rounds, vertices), vertices)
 
 

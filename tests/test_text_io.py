@@ -28,6 +28,7 @@ def test_reads_two_and_three_fields_and_padding(spark, scratch):
     assert rows == [(1, 2), (1, 2), (1, 2), (3, -4)]
 
 
+# Malformed lines made up for the test.
 @pytest.mark.parametrize("bad", ["from,to", "1", "1,", "", "0x1F,2", "1.5,2", "1 2,3", "9223372036854775808,1"])
 def test_malformed_line_fails(spark, scratch, bad):
     folder = write_lines(fresh(scratch, "bad"), ["1,2", bad])

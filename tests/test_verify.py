@@ -63,3 +63,12 @@ def test_independent_set(spark, members, independent, maximal, size):
     labelled = spark.createDataFrame(rows, "id bigint, label int")
     out = labels.verify_independent_set(simple, labelled).collect()
     assert [(o.independent, o.maximal, o["size"]) for o in out] == [(independent, maximal, size)]
+
+
+def test_verify_job_fails_on_invalid_claims(spark, data_dir, scratch):
+    from dyad.plans import claim_jobs
+
+    with pytest.raises(claim_jobs.InvalidClaimError):
+        claim_jobs.verify_claims(spark, f"{data_dir}/sf0.001", f"{scratch}/verdicts-fail", fail_on_invalid=True)
+    written = spark.read.parquet(f"{scratch}/verdicts-fail")
+    assert written.count() == claim_jobs.verify_claims(spark, f"{data_dir}/sf0.001").count()
