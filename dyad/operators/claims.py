@@ -129,6 +129,8 @@ def verify_claims(
 ) -> DataFrame:
     """One verdict per claim: ``(claim_id, valid, reason, size, maximal)``.
 
+    Counts the simple edges once (an action) to decide maximality.
+
     ``reason`` is the first rule broken, in order: ``duplicate_edge``,
     ``not_subset``, ``not_matching``; else ``ok``.  ``size`` counts the
     claim's rows.  ``maximal`` holds for a valid claim that leaves no simple
@@ -141,7 +143,7 @@ def verify_claims(
     foreign = foreign_edges(claims, edges).select(CLAIM).distinct().withColumn("foreign", F.lit(True))
     conflict = conflicting_vertices(claims).select(CLAIM).distinct().withColumn("conflict", F.lit(True))
     simple = simple_edges(edges) if simple is None else simple
-    total = simple.agg(F.count(F.lit(1)).alias("edges"))
+    total = simple.count()
     touched = covered_edge_counts(claims, simple, hubs)
     reason = (
         F.when(F.col("dup"), "duplicate_edge")
@@ -154,7 +156,6 @@ def verify_claims(
         .join(foreign, CLAIM, "left")
         .join(conflict, CLAIM, "left")
         .join(touched, CLAIM, "left")
-        .crossJoin(total)
         .withColumn("reason", reason)
     )
     valid = F.col("reason") == "ok"
@@ -163,7 +164,7 @@ def verify_claims(
         valid.alias("valid"),
         "reason",
         "size",
-        (valid & (F.coalesce("touched", F.lit(0)) == F.col("edges"))).alias("maximal"),
+        (valid & (F.coalesce("touched", F.lit(0)) == F.lit(total))).alias("maximal"),
     )
 
 
@@ -241,22 +242,19 @@ def vertex_status(edges: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def matching_summary(edges: DataFrame, claims: DataFrame) -> DataFrame:
-    """Per claim: graph vertices, distinct claimed pairs, vertices left uncovered."""
+    """Per claim: graph vertices (counted once, an action), distinct claimed
+    pairs, vertices left uncovered."""
     ids = graph_ids(simple_edges(edges))
-    total = ids.agg(F.count(F.lit(1)).alias("vertices"))
+    vertices = F.lit(ids.count()).cast("bigint")
     sizes = claimed_pairs(claims).groupBy(CLAIM).agg(F.count(F.lit(1)).alias("matching_size"))
     covered_in_graph = covered(claims).join(ids, "id", "left_semi").groupBy(CLAIM).agg(
         F.count(F.lit(1)).alias("covered")
     )
-    return (
-        sizes.join(covered_in_graph, CLAIM, "left")
-        .crossJoin(total)
-        .select(
-            CLAIM,
-            "vertices",
-            "matching_size",
-            (F.col("vertices") - F.coalesce("covered", F.lit(0))).alias("free_vertices"),
-        )
+    return sizes.join(covered_in_graph, CLAIM, "left").select(
+        CLAIM,
+        vertices.alias("vertices"),
+        "matching_size",
+        (vertices - F.coalesce("covered", F.lit(0))).alias("free_vertices"),
     )
 
 

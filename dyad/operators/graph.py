@@ -225,31 +225,24 @@ def profile_graph(
 
     ``raw_rows``, ``self_loops``, ``simple_edges``, ``vertices`` (ids in a
     simple edge), ``leaves`` (one distinct neighbour) and ``max_degree``
-    (most distinct neighbours, 0 for none).  Without ``keys`` the result
-    always has one row, even for an empty table.
+    (most distinct neighbours, 0 for none).  The raw rows, the simple edges
+    and the vertex degrees are tagged and reduced by one aggregation, so
+    without ``keys`` the result is always one row, even for an empty table.
     """
-    raw = edges.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(F.col(src) == F.col(dst), True)).alias("self_loops"),
-    )
-    simple = simple_edges(edges, src, dst, keys, strict)
-    edge_count = simple.groupBy(*keys).agg(F.count(F.lit(1)).alias("simple_edges"))
-    deg = simple_degrees(simple, keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("vertices"),
-        F.count(F.when(F.col("degree") == 1, True)).alias("leaves"),
-        F.max("degree").alias("max_degree"),
-    )
-    if keys:
-        joined = raw.join(edge_count, list(keys), "left").join(deg, list(keys), "left")
-    else:
-        joined = raw.crossJoin(edge_count).crossJoin(deg)
-    zero = F.lit(0).cast("bigint")
-    return joined.select(
-        *keys,
-        F.col("raw_rows").cast("bigint").alias("raw_rows"),
-        F.col("self_loops").cast("bigint").alias("self_loops"),
-        F.coalesce("simple_edges", zero).alias("simple_edges"),
-        F.coalesce("vertices", zero).alias("vertices"),
-        F.coalesce("leaves", zero).alias("leaves"),
-        F.coalesce("max_degree", zero).alias("max_degree"),
+    canon = canonical_edges(edges, src, dst, keys, strict)
+    simple = canon.where(F.col("src") != F.col("dst")).distinct()
+    no_flag = F.lit(None).cast("boolean")
+    no_degree = F.lit(None).cast("bigint")
+    raw = canon.select(*keys, F.lit(0).alias("kind"), (F.col("src") == F.col("dst")).alias("loop"), no_degree.alias("degree"))
+    pairs = simple.select(*keys, F.lit(1).alias("kind"), no_flag.alias("loop"), no_degree.alias("degree"))
+    degs = simple_degrees(simple, keys).select(*keys, F.lit(2).alias("kind"), no_flag.alias("loop"), "degree")
+    tagged = raw.unionByName(pairs).unionByName(degs)
+    kind = F.col("kind")
+    return tagged.groupBy(*keys).agg(
+        F.count(F.when(kind == 0, True)).alias("raw_rows"),
+        F.count(F.when((kind == 0) & F.col("loop"), True)).alias("self_loops"),
+        F.count(F.when(kind == 1, True)).alias("simple_edges"),
+        F.count(F.when(kind == 2, True)).alias("vertices"),
+        F.count(F.when((kind == 2) & (F.col("degree") == 1), True)).alias("leaves"),
+        F.coalesce(F.max("degree"), F.lit(0)).cast("bigint").alias("max_degree"),
     )

@@ -56,16 +56,16 @@ def undominated_vertices(simple: DataFrame, labels: DataFrame, hubs: DataFrame |
 
 def verify_independent_set(simple: DataFrame, labels: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """One row ``(independent, maximal, size)`` for the members of ``labels``."""
-    violations = independent_set_violations(simple, labels).agg(F.count(F.lit(1)).alias("violations"))
-    undominated = undominated_vertices(simple, labels, hubs).agg(F.count(F.lit(1)).alias("undominated"))
-    size = members(labels).agg(F.count(F.lit(1)).alias("size"))
+    tagged = (
+        independent_set_violations(simple, labels).select(F.lit(0).alias("kind"))
+        .unionByName(undominated_vertices(simple, labels, hubs).select(F.lit(1).alias("kind")))
+        .unionByName(members(labels).select(F.lit(2).alias("kind")))
+    )
+    counts = tagged.agg(*[F.count(F.when(F.col("kind") == k, True)).alias(n) for k, n in
+                          ((0, "violations"), (1, "undominated"), (2, "size"))])
     independent = F.col("violations") == 0
-    return (
-        violations.crossJoin(undominated)
-        .crossJoin(size)
-        .select(
-            independent.alias("independent"),
-            (independent & (F.col("undominated") == 0)).alias("maximal"),
-            "size",
-        )
+    return counts.select(
+        independent.alias("independent"),
+        (independent & (F.col("undominated") == 0)).alias("maximal"),
+        "size",
     )

@@ -87,8 +87,14 @@ def graph_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _edge_profile(simple: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    raw = counts.first()
     shape = graph.profile_graph(simple).drop("raw_rows", "self_loops")
-    return counts.crossJoin(shape).select(F.lit(name).alias("graph"), "*")
+    return shape.select(
+        F.lit(name).alias("graph"),
+        F.lit(raw["raw_rows"]).cast("bigint").alias("raw_rows"),
+        F.lit(raw["self_loops"]).cast("bigint").alias("self_loops"),
+        "*",
+    )
 
 
 def copurchase_graph_profile(spark: SparkSession, tables: str) -> DataFrame:

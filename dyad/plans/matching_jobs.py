@@ -217,11 +217,11 @@ def matching_bounds(spark: SparkSession, tables: str, output: str | None = None,
         F.count(F.lit(1)).alias("pairs_with_paths"),
         F.coalesce(F.sum("paths"), F.lit(0)).cast("bigint").alias("remaining_paths"),
     )
-    size = result.matching.agg(F.count(F.lit(1)).alias("size"))
-    bound_pairs = 2 * F.col("size")
-    bound_vertices = F.floor(F.lit(result.vertices) / 2).cast("bigint")
-    return size.crossJoin(left).select(
-        "size",
+    size = result.trace.agg(F.max("matching_size")).first()[0] or 0
+    bound_pairs = F.lit(2 * size).cast("bigint")
+    bound_vertices = F.lit(result.vertices // 2).cast("bigint")
+    return left.select(
+        F.lit(size).cast("bigint").alias("size"),
         F.lit(result.vertices).cast("bigint").alias("vertices"),
         bound_pairs.alias("bound_maximal"),
         bound_vertices.alias("bound_vertices"),

@@ -61,9 +61,14 @@ def copurchase_counts(lineitem: DataFrame, min_quantity: float | None = None) ->
     )
     per_order_line = per_line.groupBy("l_orderkey", "l_linenumber").agg(F.sum("n").alias("n"))
     order_tied = per_order_line.groupBy("l_orderkey").agg(F.sum("n").alias("n"), F.sum(pairs(F.col("n"))).alias("tied"))
-    raw = order_tied.agg(F.coalesce(F.sum(pairs(F.col("n")) - F.col("tied")), F.lit(0)).cast("bigint").alias("raw_rows"))
-    loops = per_part.agg(F.coalesce(F.sum(pairs(F.col("n")) - F.col("tied")), F.lit(0)).cast("bigint").alias("self_loops"))
-    return raw.crossJoin(loops)
+    ordered = (pairs(F.col("n")) - F.col("tied")).alias("pairs")
+    tagged = order_tied.select(F.lit(True).alias("raw"), ordered).unionByName(
+        per_part.select(F.lit(False).alias("raw"), ordered)
+    )
+    return tagged.agg(
+        F.coalesce(F.sum(F.when(F.col("raw"), F.col("pairs"))), F.lit(0)).cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum(F.when(~F.col("raw"), F.col("pairs"))), F.lit(0)).cast("bigint").alias("self_loops"),
+    )
 
 
 def part_supplier_edges(lineitem: DataFrame) -> DataFrame:
