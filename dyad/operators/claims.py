@@ -8,8 +8,8 @@ those defects is the point.  The graph is a raw edge table (see
 
 Every operator works on all claims in one plan, keyed by ``claim_id``.  The
 handful of outputs that list *every* vertex or edge of the graph per claim
-(the uncovered vertices, the residual edges) are expanded against the small
-table of claim ids with a broadcast whose size is checked first.
+(the uncovered vertices, the residual edges) repeat each graph row once per
+claim id, with the (size-checked) list of ids exploded map-side.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from dyad.operators.hubs import hub_join
 
 CLAIM = "claim_id"
 
-# Largest number of distinct claims expanded by broadcast against a graph.
-MAX_BROADCAST_CLAIMS = 100_000
+# Largest number of distinct claims whose ids are expanded against a graph.
+MAX_EXPANDED_CLAIMS = 10_000
 
 
 def read_claims(claims: DataFrame) -> DataFrame:
@@ -55,12 +55,16 @@ def per_claim(df: DataFrame, claims: DataFrame) -> DataFrame:
     """``df`` repeated once per distinct claim id, as a ``claim_id`` column.
 
     Used only where the output itself has a row per claim and vertex (or
-    edge).  The claim-id table is broadcast after its size is checked.
+    edge).  The distinct claim ids (at most :data:`MAX_EXPANDED_CLAIMS`,
+    checked) become one array literal that every row explodes, so the
+    expansion is map-side and never joins.
     """
-    ids = claim_ids(claims)
-    if ids.limit(MAX_BROADCAST_CLAIMS + 1).count() > MAX_BROADCAST_CLAIMS:
-        raise ValueError(f"more than {MAX_BROADCAST_CLAIMS} claims; expand them in batches")
-    return F.broadcast(ids).crossJoin(df)
+    values = sorted(r[0] for r in claim_ids(claims).limit(MAX_EXPANDED_CLAIMS + 1).collect())
+    if len(values) > MAX_EXPANDED_CLAIMS:
+        raise ValueError(f"more than {MAX_EXPANDED_CLAIMS} claims; expand them in batches")
+    kind = claims.schema[CLAIM].dataType.simpleString()
+    ids = F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>")
+    return df.select(F.explode(ids).alias(CLAIM), *df.columns)
 
 
 def covered(claims: DataFrame) -> DataFrame:

@@ -41,9 +41,10 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert re.search(r"l_quantity#\d+ > 40\.0", plan)
 
 
-def test_claim_expansion_is_a_broadcast(spark, data_dir):
+def test_claim_expansion_never_joins_all_pairs(spark, data_dir):
     plan = plan_text(claim_jobs.residual_edges(spark, f"{data_dir}/sf0.001"))
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    assert "Generate explode" in plan
 
 
 def test_hub_and_shuffle_paths_give_the_same_results(spark, data_dir):
