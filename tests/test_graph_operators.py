@@ -35,3 +35,19 @@ def test_aggregate_neighbors(spark):
 def test_matched_pairs(spark):
     labelled = spark.createDataFrame([(1, 2, True), (2, 3, False)], "src bigint, dst bigint, matched boolean")
     assert [tuple(r) for r in graph.matched_pairs(labelled).collect()] == [(1, 2)]
+
+
+def test_triplets_same_with_hub_split(spark):
+    from dyad.operators.hubs import hub_ids
+
+    edges = spark.createDataFrame([(0, i) for i in range(1, 30)] + EDGES, "src bigint, dst bigint")
+    verts = spark.createDataFrame([(i, i * 10) for i in range(0, 20)], "id bigint, w int")
+    plain = sorted(map(str, graph.triplets(edges, verts).collect()))
+    spark.conf.set("dyad.hub.minDegree", "3")
+    try:
+        hubs = hub_ids(graph.simple_edges(edges))
+        assert hubs is not None and hubs.count() >= 1
+        split = sorted(map(str, graph.triplets(edges, verts, hubs).collect()))
+    finally:
+        spark.conf.unset("dyad.hub.minDegree")
+    assert plain == split
