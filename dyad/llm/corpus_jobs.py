@@ -2,12 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyad.llm import contamination, line_runs, mixing, near_duplicates, quality
+from dyad.llm import (
+    contamination,
+    language,
+    lattice,
+    licenses,
+    line_runs,
+    mixing,
+    near_duplicates,
+    quality,
+    toxicity,
+)
 from dyad.sources.tables import read_table
 
+# The subword vocabulary of the language model, in the folder that TOKENIZER_DIR names.
+VOCABULARY = "piece_bpe_32k.model"
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of ``folds`` parts dealt by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is; a fifth of the documents is never learned from."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 0)
+    model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels"), ~held_out)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def score_likelihood(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """How likely each document is in the language of the corpus; a seventh of
+    the documents is never learned from."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return lattice.score_documents(read_table(spark, sf_dir, "documents"), ~in_fold(7, 2), vocabulary)
+
+
+def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is never
+    learned from."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(4, 2)
+    filters = language.train_filters(docs.where(~held_out))
+    return language.identify_languages(docs, filters).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
 
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind it."""

@@ -18,10 +18,9 @@ MAX_BROADCAST_SOURCES = 100_000
 SPREAD = 64
 
 
-@pandas_udf("array<double>")
-def poisson_cdf(mean: pd.Series) -> pd.Series:
-    """P(N <= 0), P(N <= 1), ... for a Poisson count N, until the rest is below
-    the resolution of a double."""
+def poisson_cdf(means: pd.Series) -> pd.Series:
+    """P(N <= 0), P(N <= 1), ... for Poisson counts N of the given means, until
+    the rest is below the resolution of a double."""
 
     def cdf(value: float) -> list[float]:
         total, out = 0.0, []
@@ -34,7 +33,7 @@ def poisson_cdf(mean: pd.Series) -> pd.Series:
                 break
         return out
 
-    return mean.map(cdf)
+    return means.map(cdf)
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, size: float = 1.0) -> DataFrame:
@@ -70,7 +69,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 42) -> DataFrame:
     """
     parts = F.greatest(F.lit(1), F.ceil(F.col("mean") / MAX_MEAN)).cast("int")
     tables = written(
-        rates.withColumn("parts", parts).withColumn("cdf", poisson_cdf(F.col("mean") / F.col("parts"))), "mixing-rates"
+        rates.withColumn("parts", parts).withColumn("cdf", pandas_udf(poisson_cdf, "array<double>")(F.col("mean") / F.col("parts"))), "mixing-rates"
     ).select(F.struct("source", "parts", "cdf").alias("rate"))
 
     row, copy = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), free_name(docs, "copy")

@@ -36,6 +36,8 @@ _MARGIN = 0.14
 # Most documents and shingles that a block of a cluster should have.
 _BLOCK_DOCS = 1_000
 _BLOCK_SHINGLES = 1_000_000
+# Shingles that small clusters in one task should have together.
+_PACK_SHINGLES = 250_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -222,7 +224,7 @@ def confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame) -
     blocks = F.ceil(F.greatest(F.col("docs") / _BLOCK_DOCS, F.col("shingles") / _BLOCK_SHINGLES)).cast("int")
     sizes = written(sizes.withColumn("blocks", blocks), "cluster-sizes")
     shingles = sizes.agg(F.sum("shingles")).first()[0] or 0
-    packs = int(shingles // _BLOCK_SHINGLES) + 1
+    packs = int(shingles // _PACK_SHINGLES) + 1
 
     placed = join_facts(members, sizes, "component", "docs", "doc_id").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
