@@ -27,7 +27,7 @@ from dyad.llm.tables import written
 from dyad.llm.text import LOWER_CASE, split_words, sums, text_slices
 
 _WORD_START = "▁"
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 32 << 20
 
 
 def _code_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,33 +139,28 @@ def _score_words(lattice: SubwordLattice) -> Callable[[Iterator[pa.RecordBatch]]
     return score
 
 
-def _score_texts(train_tokens: int, distinct: int, ends: int, end_score: float):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        smoothed = lambda counts: np.log10((counts + 1) / (train_tokens + distinct + 1))
-        for batch in batches:
-            for chunk in range(len(batch)):
-                value = lambda name: batch.column(name)[chunk]
-                offsets, codes = value("offsets").values.to_numpy(), np.frombuffer(value("codes").as_py(), np.int32)
-                facts = value("facts").values if value("facts").is_valid else None
-                counts, scores = np.zeros(0, np.int64), np.zeros(0)
-                if facts is not None:
-                    order = np.argsort(facts.field("code").to_numpy())
-                    counts, scores = (facts.field(name).to_numpy()[order] for name in ("count", "score"))
-                known = sums(counts[codes] > 0, offsets) + (ends > 0)
-                base = sums(smoothed(counts)[codes], offsets) + smoothed(ends)
-                marginal = (sums(scores[codes], offsets) + end_score) / math.log(10)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        value("doc_ids").values,
-                        pa.array(~value("training").values.to_numpy(zero_copy_only=False)),
-                        pa.array(np.diff(offsets) + 1),
-                        pa.array(known, pa.int64()),
-                        pa.array(np.full(len(known), train_tokens)),
-                        pa.array(base),
-                        pa.array(marginal),
-                    ],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+def _score_texts(train_tokens: int, distinct: int, ends: int, end_score: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def smoothed(counts):
+        return np.log10((counts + 1) / (train_tokens + distinct + 1))
+
+    def score(chunk: pa.Table, facts: pa.Table) -> pa.Table:
+        doc_ids, training, offsets = (chunk.column(name)[0].values for name in ("doc_ids", "training", "offsets"))
+        codes, offsets = np.frombuffer(chunk.column("codes")[0].as_py(), np.int32), offsets.to_numpy()
+        counts, scores = np.zeros(len(facts), np.int64), np.zeros(len(facts))
+        counts[facts.column("code").to_numpy()] = facts.column("count").to_numpy()
+        scores[facts.column("code").to_numpy()] = facts.column("score").to_numpy()
+        known = sums(counts[codes] > 0, offsets) + (ends > 0)
+        return pa.table(
+            {
+                "doc_id": doc_ids,
+                "held_out": pa.array(~training.to_numpy(zero_copy_only=False)),
+                "n_tokens": np.diff(offsets) + 1,
+                "n_known": known.astype(np.int64),
+                "train_tokens": np.full(len(known), train_tokens),
+                "base_score": sums(smoothed(counts)[codes], offsets) + smoothed(ends),
+                "score": (sums(scores[codes], offsets) + end_score) / math.log(10),
+            }
+        )
 
     return score
 
@@ -186,16 +181,12 @@ def score_documents(docs: DataFrame, training: Column, model_file: str) -> DataF
     ends = chunks.agg(F.coalesce(F.sum(marked), F.lit(0))).first()[0]
     lattice = train_lattice(words, ends, model_file)
     scored = written(words.mapInArrow(_score_words(lattice), "word string, count long, score double"), "word-scores")
-    # A chunk's list is as long as its own vocabulary.
-    facts = (
-        entries.select("chunk", "code", "word").join(scored, "word")
-        .groupBy("chunk").agg(F.collect_list(F.struct("code", "count", "score")).alias("facts"))
-    )
+    facts = entries.select("chunk", "code", "word").join(scored, "word")
+    facts = facts.select(F.col("chunk").alias("of_chunk"), "code", scored["count"], "score")
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
-    return (
-        chunks.select("chunk", "doc_ids", "training", "offsets", "codes")
-        .join(facts, "chunk", "left")
-        .mapInArrow(_score_texts(tokens + ends, distinct + (ends > 0), ends, lattice.end), schema)
-    )
+    # A chunk comes together with one row per word of its own vocabulary.
+    coded = chunks.select("chunk", "doc_ids", "training", "offsets", "codes")
+    score = _score_texts(tokens + ends, distinct + (ends > 0), ends, lattice.end)
+    return coded.groupBy("chunk").cogroup(facts.groupBy("of_chunk")).applyInArrow(score, schema)
