@@ -29,9 +29,9 @@ LANDMARKS = 64
 # Words most typical of toxic documents, among which the landmarks are chosen.
 _CANDIDATES = 500
 # About how many documents of either label the model is fitted on.
-MAX_TRAINING_DOCUMENTS = 20_000
+MAX_TRAINING_DOCUMENTS = 4_000
 # Sentences that each training document contributes, the ones closest to landmarks.
-_SENTENCES = 5
+_SENTENCES = 3
 _MAX_STEP = 3
 _GAP_WEIGHT = 0.8
 # Similarities below this count as none.
@@ -70,11 +70,16 @@ def _spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return letters[letters > 0], owner[letters > 0]
 
 
-def _norms(letters: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
-    squares = np.zeros(count)
-    for word, _, weight in _subsequences(letters, owner):
-        squares += weight**2 * np.bincount(word, minlength=count)
-    return np.sqrt(np.maximum(squares, 1e-9))
+def _norms(owner: np.ndarray, count: int) -> np.ndarray:
+    """The length of each word's vector of subsequences.  It follows from the
+    number of letters, as subsequences count one by one."""
+    sizes = np.bincount(owner, minlength=count)
+    squares = np.zeros(sizes.max(initial=0) + 1)
+    for first in range(1, _MAX_STEP + 1):
+        for second in range(1, _MAX_STEP + 1):
+            places = np.maximum(np.arange(len(squares)) - first - second, 0)
+            squares += places * _GAP_WEIGHT ** (2 * (first + second - 2))
+    return np.sqrt(np.maximum(squares, 1e-9))[sizes]
 
 
 class StringKernel:
@@ -86,7 +91,7 @@ class StringKernel:
         self.table = np.zeros((_FEATURES, len(landmarks)), np.float32)
         for word, number, weight in _subsequences(letters, owner):
             np.add.at(self.table, (number, word), weight)
-        self.table /= _norms(letters, owner, len(landmarks))
+        self.table /= _norms(owner, len(landmarks))
         self.ceiling = self.table.max(axis=1, initial=0)
         values, vectors = np.linalg.eigh(self.similarities(pa.array(landmarks, pa.string()))[1])
         self.whiten = vectors * np.where(values > 1e-3, 1 / np.sqrt(np.maximum(values, 1e-3)), 0)
@@ -97,10 +102,10 @@ class StringKernel:
         A cheap upper bound over all landmarks rules out most words first.
         """
         letters, owner = _spell(words)
-        norms = _norms(letters, owner, len(words))
+        norms = _norms(owner, len(words))
         bound = np.zeros(len(words))
         for word, number, weight in _subsequences(letters, owner):
-            bound += np.bincount(word, weight * self.ceiling[number], minlength=len(words))
+            bound += weight * np.bincount(word, self.ceiling[number], minlength=len(words))
         close = np.flatnonzero(bound >= _MIN_SIMILARITY * norms)
         letters, owner = _spell(words.take(pa.array(close)))
         found = np.zeros((len(close), len(self.landmarks)))
@@ -236,7 +241,7 @@ def _training_sentences(kernel: StringKernel) -> Callable[[Iterator[pa.RecordBat
             text = np.concatenate((text[order], silent))
             found = np.concatenate((found[order], np.zeros((len(silent), found.shape[1]))))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(text)), rows.column("toxic").take(pa.array(text)), pa.array(list(found), pa.list_(pa.float64()))],
+                [rows.column("doc_id").take(pa.array(text)), rows.column("toxic").take(pa.array(text)), pa.array(list(found.astype(np.float32)), pa.list_(pa.float32()))],
                 ["doc_id", "toxic", "features"],
             )
 
@@ -285,7 +290,7 @@ def fit_model(kernel: StringKernel, found: pd.DataFrame) -> ToxicityModel:
     """Fit on sentences ``(doc_id, toxic, features)`` labelled by document."""
     if not kernel.landmarks or found["toxic"].nunique() < 2:
         return ToxicityModel(kernel, np.zeros(len(kernel.landmarks) + 1), (0.0, -3.0))
-    similar, is_toxic = np.stack(found["features"]), found["toxic"].to_numpy() == 1
+    similar, is_toxic = np.stack(found["features"]).astype(float), found["toxic"].to_numpy() == 1
     sentences = [similar[~is_toxic], similar[is_toxic & (similar.max(axis=1) >= _HOLDS)]]
     labels = np.repeat([-1.0, 1.0], [len(rows) for rows in sentences])
     weights = np.concatenate([np.full(len(rows), 0.5 / max(1, len(rows))) for rows in sentences])
@@ -316,13 +321,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Column, max_doc
     n_toxic, n_clean = (max(1, min(max_documents, sizes.get(label, 0))) for label in (1, 0))
     kernel = StringKernel(choose_landmarks(sample, n_toxic, n_clean))
 
-    found = sample.mapInArrow(_training_sentences(kernel), "doc_id long, toxic long, features array<double>").toPandas()
+    found = sample.mapInArrow(_training_sentences(kernel), "doc_id long, toxic long, features array<float>").toPandas()
     return fit_model(kernel, found)
 
 
 def _score(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, max_bytes=16 << 20):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(model.score(texts))], ["doc_id", "score"])
 
     return score
