@@ -35,7 +35,7 @@ _SENTENCES = 3
 _MAX_STEP = 3
 _GAP_WEIGHT = 0.8
 # Similarities below this count as none.
-_MIN_SIMILARITY = 0.4
+_MIN_SIMILARITY = 0.5
 
 _LETTERS = np.zeros(256, np.int64)
 _LETTERS[ord("a") : ord("z") + 1] = np.arange(1, 27)
@@ -88,11 +88,11 @@ class StringKernel:
     def __init__(self, landmarks: list[str]):
         self.landmarks = landmarks
         letters, owner = _spell(pa.array(landmarks, pa.string()))
-        self.table = np.zeros((_FEATURES, len(landmarks)), np.float32)
+        self.table = np.zeros((len(landmarks), _FEATURES), np.float32)
         for word, number, weight in _subsequences(letters, owner):
-            np.add.at(self.table, (number, word), weight)
-        self.table /= _norms(owner, len(landmarks))
-        self.ceiling = self.table.max(axis=1, initial=0)
+            np.add.at(self.table, (word, number), weight)
+        self.table /= _norms(owner, len(landmarks))[:, None]
+        self.ceiling = self.table.max(axis=0, initial=0)
         values, vectors = np.linalg.eigh(self.similarities(pa.array(landmarks, pa.string()))[1])
         self.whiten = vectors * np.where(values > 1e-3, 1 / np.sqrt(np.maximum(values, 1e-3)), 0)
 
@@ -108,13 +108,14 @@ class StringKernel:
             bound += weight * np.bincount(word, self.ceiling[number], minlength=len(words))
         close = np.flatnonzero(bound >= _MIN_SIMILARITY * norms)
         letters, owner = _spell(words.take(pa.array(close)))
-        found = np.zeros((len(close), len(self.landmarks)))
+        found = np.zeros((len(self.landmarks), len(close)))
         for word, number, weight in _subsequences(letters, owner):
-            starts = np.flatnonzero(np.concatenate(([True], np.diff(word) != 0)))
-            if len(word):
-                found[word[starts]] += weight * np.add.reduceat(self.table[number], starts)
-        found /= norms[close][:, None]
-        return close, np.where(found >= _MIN_SIMILARITY, found, 0) ** _SHARPNESS
+            for landmark, row in enumerate(self.table):
+                found[landmark] += weight * np.bincount(word, row[number], minlength=len(close))
+        found = (found / norms[close]).T
+        similar = found.max(axis=1, initial=0) >= _MIN_SIMILARITY
+        found = found[similar]
+        return close[similar], np.where(found >= _MIN_SIMILARITY, found, 0) ** _SHARPNESS
 
 
 def _join_spelled_out(words: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -327,7 +328,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Column, max_doc
 
 def _score(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, max_bytes=16 << 20):
+        for rows, texts in text_slices(batches):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(model.score(texts))], ["doc_id", "score"])
 
     return score
