@@ -23,8 +23,8 @@ from dyad.operators.hubs import hub_join
 
 CLAIM = "claim_id"
 
-# Largest number of distinct claims whose ids are expanded against a graph.
-MAX_EXPANDED_CLAIMS = 10_000
+# Buckets that graph rows are dealt into when they are repeated for every claim.
+EXPANSION_BUCKETS = 64
 
 
 def read_claims(claims: DataFrame) -> DataFrame:
@@ -55,16 +55,13 @@ def per_claim(df: DataFrame, claims: DataFrame) -> DataFrame:
     """``df`` repeated once per distinct claim id, as a ``claim_id`` column.
 
     Used only where the output itself has a row per claim and vertex (or
-    edge).  The distinct claim ids (at most :data:`MAX_EXPANDED_CLAIMS`,
-    checked) become one array literal that every row explodes, so the
-    expansion is map-side and never joins.
+    edge).  Rows are dealt into buckets by hash and the claim ids repeated
+    once per bucket, so this is an even equi-join for any number of claims.
     """
-    values = sorted(r[0] for r in claim_ids(claims).limit(MAX_EXPANDED_CLAIMS + 1).collect())
-    if len(values) > MAX_EXPANDED_CLAIMS:
-        raise ValueError(f"more than {MAX_EXPANDED_CLAIMS} claims; expand them in batches")
-    kind = claims.schema[CLAIM].dataType.simpleString()
-    ids = F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>")
-    return df.select(F.explode(ids).alias(CLAIM), *df.columns)
+    every = F.sequence(F.lit(0), F.lit(EXPANSION_BUCKETS - 1))
+    ids = claim_ids(claims).withColumn("bucket", F.explode(every))
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(EXPANSION_BUCKETS)).cast("int")
+    return df.withColumn("bucket", bucket).join(ids, "bucket").select(CLAIM, *df.columns)
 
 
 def covered(claims: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The friendship matching job made restartable.
 
 Every finished round is written as Parquet under a state folder next to the
-output (``<output>._rounds``): the round's new pairs and residual in the
+output (``<output>._rounds``), in a part of its own for each seed and input:
+the round's new pairs and residual in the
 proposal phase, the whole matching in the augmentation phase, and a one-row
 record of the round's counts written last, which marks the round complete.
 The written tables are also what cuts each round's lineage, so persisting
@@ -11,12 +12,13 @@ On start the job lists the complete rounds, reloads the latest state and
 continues with the next round number.  Because every random choice is a
 hash of seed, round and ids, the resumed run makes the same choices as an
 uninterrupted one and ends with the same pairs.  The final text file is
-written to a staging folder and moved into place with one rename, so a
-reader sees the previous complete result or the new one, never a mixture.
+written to a staging folder and replaces the previous file by one rename, so a
+reader sees the previous complete result or the new one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,6 +31,7 @@ from dyad.sources.tables import read_table
 from dyad.sources.text import write_matching
 
 _META = "phase string, round int, matching_size bigint, remaining bigint, streak int"
+RESULT_FILE = "part-00000.csv"
 
 
 class RoundStore:
@@ -66,18 +69,28 @@ class RoundStore:
     def records(self) -> list:
         if not self.exists("meta"):
             return []
-        rows = self.spark.read.schema(_META).parquet(f"{self.root}/meta").collect()
+        rows = self.spark.read.schema(_META).option("recursiveFileLookup", "true").parquet(f"{self.root}/meta").collect()
         return sorted(rows, key=lambda r: (r["phase"] != "match", r["round"]))
 
     def publish(self, pairs: DataFrame, output: str) -> None:
-        """Write the final text file, then swap it into ``output`` by renames."""
+        """Write the final text file, then put it in the place of the old one."""
         staging = f"{self.root}/publish-{uuid.uuid4().hex[:12]}"
         write_matching(pairs, staging)
-        target = self._path(output)
-        if self._fs.exists(target):
-            self._fs.rename(target, self._path(f"{self.root}/replaced-{uuid.uuid4().hex[:12]}"))
-        if not self._fs.rename(self._path(staging), target):
-            raise OSError(f"could not move the result into {output}")
+        files = self._fs.globStatus(self._path(f"{staging}/part-*"))
+        self._fs.mkdirs(self._path(output))
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        rename = getattr(hadoop, "Options$Rename")
+        overwrite = self.spark.sparkContext._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(files[0].getPath(), self._path(f"{output}/{RESULT_FILE}"), overwrite)
+
+
+def input_key(edges: DataFrame, seed: int) -> str:
+    """A name for the state of one seed and one content of the edge table."""
+    row = F.xxhash64("src", "dst")
+    content = edges.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(2**31 - 1)).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((seed, *map(str, content))).encode()).hexdigest()[:16]
 
 
 def compute_matching_resumable(
@@ -93,7 +106,8 @@ def compute_matching_resumable(
     interruption would, leaving the state for the next start.
     """
     output = (output or work_dir(spark, "resumable-matching")).rstrip("/")
-    store = RoundStore(spark, f"{output}._rounds")
+    edges = read_table(spark, tables, "friend_links")
+    store = RoundStore(spark, f"{output}._rounds/{input_key(edges, seed)}")
     done = store.records()
     budget = [stop_after]
 
@@ -106,7 +120,7 @@ def compute_matching_resumable(
     if store.exists("simple/_SUCCESS"):
         simple = store.load("simple")
     else:
-        simple = store.save(graph.simple_edges(read_table(spark, tables, "friend_links")), "simple")
+        simple = store.save(graph.simple_edges(edges), "simple")
 
     match_done = [r for r in done if r["phase"] == "match"]
     aug_done = [r for r in done if r["phase"] == "augment"]

@@ -107,13 +107,3 @@ def materialize_counted(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether ``rows`` (an exact count) is within ``dyad.broadcast.maxRows``."""
     return rows <= int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` marked for broadcast when its known row count is small.
-
-    ``rows`` must be an exact count the caller already has (the loops count
-    every round's new pairs anyway), so the broadcast side has a proven size
-    bound; above ``dyad.broadcast.maxRows`` the join shuffles both sides.
-    """
-    return F.broadcast(df) if fits_broadcast(df.sparkSession, rows) else df

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from dyad.operators import claims as claim_ops
 from dyad.plans import claim_jobs
 from dyad.sources.tables import read_table
 from tests.laws import assert_maximal, assert_valid_matching, simple_pairs
@@ -118,3 +119,11 @@ def test_completed_claims_are_maximal(spark, tables, world):
         assert_valid_matching(sorted(rows), world["edges"])
         assert_maximal(rows, world["edges"])
         assert set(repaired.get(claim, [])) <= set(rows)
+
+
+def test_per_claim_repeats_rows_for_any_number_of_claims(spark):
+    claims = spark.range(10_001).selectExpr("cast(id as int) as claim_id", "1L as src", "2L as dst")
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
+    rows = claim_ops.per_claim(edges, claims)
+    assert rows.columns == ["claim_id", "src", "dst"]
+    assert rows.count() == rows.distinct().count() == 2 * 10_001
