@@ -25,6 +25,8 @@ MATCHED_ACCEPT = "accept"  # a matched vertex picks one free proposer
 COLOUR = "colour"          # colour coding of vertices into two classes
 LEFT_PROPOSE = "left"      # bipartite: a left vertex picks a right neighbour
 RIGHT_ACCEPT = "right"     # bipartite: a right vertex picks a proposer
+SELECT = "select"          # a vertex competes for a place in an independent set
+TIE = "tie"                # order among equally close pairs
 
 
 def round_salt(seed: int, tag: str, rnd: int) -> int:

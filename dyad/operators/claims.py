@@ -171,9 +171,17 @@ def verify_claims(
 
 def valid_claims(claims: DataFrame, edges: DataFrame) -> DataFrame:
     """Canonical pairs ``(claim_id, src, dst)`` of the claims that are valid
-    matchings of the simple graph (a self-pair is never valid)."""
-    verdict = verify_claims(claims, edges).where("valid").select(CLAIM)
-    return read_claims(claims).join(verdict, CLAIM, "left_semi")
+    matchings of the simple graph (a self-pair is never valid).
+
+    ``edges`` may be the raw table or its simple graph.
+    """
+    broken = (
+        duplicate_edges(claims).select(CLAIM)
+        .unionByName(foreign_edges(claims, edges).select(CLAIM))
+        .unionByName(conflicting_vertices(claims).select(CLAIM))
+        .distinct()
+    )
+    return read_claims(claims).join(broken, CLAIM, "left_anti")
 
 
 def claim_defects(claims: DataFrame, edges: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dyad.session import materialize_counted
+from dyad.session import materialize, materialize_counted
 
 MAX_HUBS = 10_000
 MIN_DEGREE_CONF = "dyad.hub.minDegree"
@@ -34,22 +34,20 @@ def hub_ids(simple: DataFrame, keys: Sequence[str] = ()) -> DataFrame | None:
 
 
 def hubs_and_vertices(simple: DataFrame, keys: Sequence[str] = ()) -> tuple[DataFrame | None, int]:
-    """:func:`hub_ids` and the number of vertices of the graph, from one pass
-    over its degrees."""
+    """:func:`hub_ids` and the number of vertices of the graph, both read from
+    a checkpointed table of degrees, so that a repeated task cannot count
+    vertices twice."""
     min_degree = int(simple.sparkSession.conf.get(MIN_DEGREE_CONF, str(DEFAULT_MIN_DEGREE)))
     ends = simple.select(*keys, F.col("src").alias("id")).unionByName(simple.select(*keys, F.col("dst").alias("id")))
-    every = Observation()
+    degrees = materialize(ends.groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("degree")))
     top = (
-        ends.groupBy(*keys, "id")
-        .agg(F.count(F.lit(1)).alias("degree"))
-        .observe(every, F.count(F.lit(1)).alias("vertices"))
-        .where(F.col("degree") >= min_degree)
+        degrees.where(F.col("degree") >= min_degree)
         .orderBy(F.col("degree").desc(), *[F.col(k) for k in keys], F.col("id"))
         .limit(MAX_HUBS)
         .select(*keys, "id")
     )
     hubs, seen = materialize_counted(top, rows=F.count(F.lit(1)))
-    return (hubs if seen["rows"] else None), every.get["vertices"]
+    return (hubs if seen["rows"] else None), degrees.count()
 
 
 def hub_join(

@@ -138,22 +138,34 @@ def retire(
     pair_count: int | None = None,
     hubs: DataFrame | None = None,
 ) -> DataFrame:
-    """Drop residual edges with an end in ``pairs``.
+    """Drop residual edges with an end in ``pairs``, given their exact
+    number if known; see :func:`without_vertices`."""
+    ids = None if pair_count is None else 2 * pair_count
+    return without_vertices(residual, matched_ids(pairs, keys), keys, ids, hubs)
 
-    With the exact ``pair_count`` known and small, the matched ids are
-    broadcast, so the residual edges are filtered where they lie.  Otherwise
-    both anti-joins shuffle, with the edges at ``hubs`` handled map-side.
+
+def without_vertices(
+    edges: DataFrame,
+    vertices: DataFrame,
+    keys: Sequence[str] = (),
+    vertex_count: int | None = None,
+    hubs: DataFrame | None = None,
+) -> DataFrame:
+    """``edges``, with all their columns, that have no end in ``vertices (id)``.
+
+    With ``vertex_count`` (exact or an upper bound) known and small, the ids
+    are broadcast, so the edges are filtered where they lie.  Otherwise both
+    anti-joins shuffle, with the edges at ``hubs`` handled map-side.
     """
-    ends = matched_ids(pairs, keys)
-    src_ends = ends.withColumnRenamed("id", "src")
-    dst_ends = ends.withColumnRenamed("id", "dst")
-    if pair_count is not None and fits_broadcast(residual.sparkSession, 2 * pair_count):
-        kept = residual.join(F.broadcast(src_ends), [*keys, "src"], "left_anti")
-        kept = kept.join(F.broadcast(dst_ends), [*keys, "dst"], "left_anti")
-    else:
-        kept = hub_join(residual, src_ends, "src", [*keys, "src"], "left_anti", hubs, keys)
-        kept = hub_join(kept, dst_ends, "dst", [*keys, "dst"], "left_anti", hubs, keys)
-    return kept.select(*keys, "src", "dst")
+    small = vertex_count is not None and fits_broadcast(edges.sparkSession, vertex_count)
+    kept = edges
+    for end in ("src", "dst"):
+        ids = vertices.withColumnRenamed("id", end)
+        if small:
+            kept = kept.join(F.broadcast(ids), [*keys, end], "left_anti")
+        else:
+            kept = hub_join(kept, ids, end, [*keys, end], "left_anti", hubs, keys)
+    return kept.select(*edges.columns)
 
 
 def matching_round(
@@ -196,6 +208,7 @@ def maximal_matching(
     start_round: int = 1,
     start_pairs: DataFrame | None = None,
     persist=None,
+    edge_count: int | None = None,
 ) -> MatchingRun:
     """Repeat proposal rounds until no simple edge has two unmatched ends.
 
@@ -206,12 +219,16 @@ def maximal_matching(
     ``start_round`` and ``start_pairs`` resume a run from saved state, with
     ``simple`` then being the saved residual.  ``persist(df, name)`` cuts the
     lineage of each round's tables and returns them with their row count;
-    it defaults to a reliable checkpoint that counts while it writes.
+    it defaults to a reliable checkpoint that counts while it writes.  Pass
+    ``edge_count`` when ``simple`` is a checkpointed table with that many
+    rows, which then is not written again.
     """
     fused = persist is None
     persist = persist or (lambda df, name: materialize_counted(df, rows=F.count(F.lit(1))))
-    residual, seen = persist(simple.select(*keys, "src", "dst"), "start")
-    remaining = seen["rows"]
+    residual, remaining = simple.select(*keys, "src", "dst"), edge_count
+    if remaining is None:
+        residual, seen = persist(residual, "start")
+        remaining = seen["rows"]
     parts: list[DataFrame] = [] if start_pairs is None else [start_pairs]
     size = 0 if start_pairs is None else start_pairs.count()
     run = MatchingRun(matching=None)
@@ -261,9 +278,11 @@ def _fused_round(residual: DataFrame, seed: int, rnd: int, keys: Sequence[str],
     return pairs, rest, seen["pairs"], seen["edges"]
 
 
-def union_all(parts: list[DataFrame], like: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def union_all(
+    parts: list[DataFrame], like: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] = MATCHING_COLUMNS
+) -> DataFrame:
     """Union of pair tables; an empty table shaped like ``like`` when there are none."""
-    cols = [*keys, "src", "dst"]
+    cols = [*keys, *columns]
     if not parts:
         return like.select(*cols).where(F.lit(False))
     out = parts[0].select(*cols)

@@ -130,7 +130,7 @@ def complete_claims(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED)
 def _valid(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     mc, fl = _load(spark, tables)
     simple = materialize(graph.simple_edges(fl))
-    return simple, materialize(claims.valid_claims(mc, fl))
+    return simple, materialize(claims.valid_claims(mc, simple))
 
 
 def free_proposals(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED, rnd: int = 1) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Jobs checking the labelled users as a maximal independent set of friendships."""
+"""Jobs that choose a maximal independent set of friendships or check a labelled one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dyad.operators import graph, labels
+from dyad.functions.randomness import DEFAULT_SEED
+from dyad.operators import graph, independent, labels
 from dyad.operators.hubs import hub_ids
-from dyad.session import materialize
+from dyad.session import materialize, work_dir
 from dyad.sources.tables import read_table
+from dyad.sources.text import write_labels
 
 
 def _load(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -35,6 +37,18 @@ def undominated_vertices(spark: SparkSession, tables: str) -> DataFrame:
     return labels.undominated_vertices(simple, labelled, hub_ids(simple))
 
 
+def maximal_independent_set(
+    spark: SparkSession, tables: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Choose users of whom no two are friends, such that everyone else has a
+    chosen friend.  Writes ``id,label`` text lines (1: chosen) and returns
+    the labels."""
+    simple = graph.simple_edges(read_table(spark, tables, "friend_links"))
+    chosen = materialize(independent.maximal_independent_set(simple, seed))
+    write_labels(chosen, output or work_dir(spark, "independent-set"))
+    return chosen
+
+
 # SQL (DuckDB, over the tables as views of the same names) stating each
 # job's exact result.
 

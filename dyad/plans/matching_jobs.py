@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dyad.functions.randomness import DEFAULT_SEED
-from dyad.operators import augment, bipartite, graph, matching
+from dyad.operators import augment, bipartite, closeness, graph, matching
 from dyad.operators.claims import verify_claims
 from dyad.operators.hubs import hubs_and_vertices
-from dyad.session import materialize, work_dir
+from dyad.session import materialize, materialize_counted, work_dir
 from dyad.sources.tables import copurchase_edges, read_table
-from dyad.sources.text import write_matching
+from dyad.sources.text import read_edges, read_matching, write_matching
 
 TRACE_SCHEMA = "phase string, round int, matching_size bigint, free_vertices bigint"
 
@@ -63,9 +63,9 @@ def match_edges(
     null endpoint fails the job.  Returns canonical pairs ``src < dst``.
     """
     spark = edges.sparkSession
-    simple = materialize(graph.simple_edges(edges, src, dst))
+    simple, seen = materialize_counted(graph.simple_edges(edges, src, dst), rows=F.count(F.lit(1)))
     hubs, vertices = hubs_and_vertices(simple)
-    first = matching.maximal_matching(simple, seed=seed, max_rounds=max_rounds)
+    first = matching.maximal_matching(simple, seed=seed, max_rounds=max_rounds, edge_count=seen["rows"])
     second = augment.augment_matching(
         simple, first.matching, seed=seed, min_gain=min_gain, patience=patience,
         max_rounds=augment_rounds, maximal=True, hubs=hubs,
@@ -77,8 +77,12 @@ def match_edges(
 
 
 def _match_and_write(edges: DataFrame, output: str | None, name: str, seed: int, src="src", dst="dst") -> MatchingResult:
+    """Match, write the pairs as text to ``output`` and the rounds of both
+    phases as Parquet to ``<output>-rounds``."""
     result = match_edges(edges, seed=seed, src=src, dst=dst)
-    write_matching(result.matching, output or work_dir(edges.sparkSession, name))
+    path = (output or work_dir(edges.sparkSession, name)).rstrip("/")
+    write_matching(result.matching, path)
+    result.trace.coalesce(1).write.mode("overwrite").parquet(f"{path}-rounds")
     return result
 
 
@@ -129,6 +133,43 @@ def match_and_verify(spark: SparkSession, tables: str, output: str | None = None
     return verdict
 
 
+def match_edge_files(
+    spark: SparkSession, edge_files: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """From edge-list text to a matching file: read ``src,dst`` lines, match,
+    write, and return the pairs as read back from the written file.
+
+    Fails when that file has a malformed line, lacks pairs, or is not a
+    maximal matching of the graph.
+    """
+    edges = read_edges(spark, edge_files)
+    path = output or work_dir(spark, "matching")
+    result = _match_and_write(edges, path, "matching", seed)
+    size = result.trace.agg(F.max("matching_size")).first()[0] or 0
+    return checked_matching_file(spark, path, edges, size)
+
+
+def checked_matching_file(spark: SparkSession, path: str, edges: DataFrame, size: int) -> DataFrame:
+    """The pairs ``(src, dst)`` of a matching file; raises unless they are
+    ``size`` pairs that form a maximal matching of ``edges``."""
+    claim = materialize(read_matching(spark, path))
+    verdict = verify_claims(claim, edges).first()
+    if verdict is None:
+        # No pairs at all: right only for a graph without edges.
+        if size or not graph.simple_edges(edges).isEmpty():
+            raise VerificationError(f"{path} holds no pairs")
+    elif verdict["size"] != size:
+        raise VerificationError(f"{path} holds {verdict['size']} pairs instead of {size}")
+    elif not (verdict["valid"] and verdict["maximal"]):
+        raise VerificationError(f"{path} failed verification: {verdict['reason']}, maximal={verdict['maximal']}")
+    return claim.select("src", "dst")
+
+
+def pair_closest_friends(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Pair up friends, those with the most friends in common first."""
+    return closeness.match_closest(_friend_graph(spark, tables), seed)
+
+
 def pair_bulk_parts(spark: SparkSession, tables: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Pair parts bought together in bulk (quantity above 40 on both lines),
     each part at most once: matching of the bulk co-purchase graph."""

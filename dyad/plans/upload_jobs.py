@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dyad.functions.randomness import DEFAULT_SEED
 from dyad.operators import matching, uploads
+from dyad.plans.matching_jobs import match_edge_files
 from dyad.session import materialize, work_dir
 from dyad.sources.tables import read_table
+from dyad.sources.text import write_edges
 
 
 def _parsed(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,6 +36,17 @@ def validate_edge_files(spark: SparkSession, tables: str, output: str | None = N
     return report
 
 
+def edge_files_to_matching_file(
+    spark: SparkSession, tables: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Hand the pairs of all accepted files over as text lines, match the
+    graph read from those files, and return the matching as read back from
+    its own file, verified."""
+    edge_files = work_dir(spark, "edge-files")
+    write_edges(uploads.ingest_edges(_parsed(spark, tables)), edge_files)
+    return match_edge_files(spark, edge_files, output, seed)
+
+
 def ingest_edge_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load accepted files into ``<output>/edges``; quarantine the rest in
     ``<output>/quarantine`` with their first malformed line."""

@@ -56,6 +56,18 @@ def _lines(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.concat_ws(",", F.col("src").cast("string"), F.col("dst").cast("string"), F.lit("1")).alias("value"))
 
 
+def write_edges(edges: DataFrame, path: str) -> None:
+    """Write ``src,dst`` lines as headerless text files at ``path``, replacing
+    whatever was there."""
+    edges.select(F.concat_ws(",", "src", "dst").alias("value")).write.mode("overwrite").text(path)
+
+
+def write_labels(labels: DataFrame, path: str) -> None:
+    """Write ``id,label`` lines as headerless text files at ``path``, replacing
+    whatever was there."""
+    labels.select(F.concat_ws(",", "id", "label").alias("value")).write.mode("overwrite").text(path)
+
+
 def write_matching(pairs: DataFrame, path: str) -> None:
     """Write ``src,dst,1`` lines as one headerless text file at ``path``,
     replacing whatever was there.
