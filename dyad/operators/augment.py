@@ -169,25 +169,17 @@ def _group_counts(df: DataFrame, keys: Sequence[str]) -> dict:
     return {tuple(r[k] for k in keys): r["n"] for r in df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def _counted_by_group(df: DataFrame, keys: Sequence[str], groups: list[tuple]) -> tuple[DataFrame, dict]:
-    """Checkpoint ``df`` and count its rows per listed group in the same job."""
+def _counted_by_group(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and count its rows per group."""
     if not keys:
         out, seen = materialize_counted(df, n=F.count(F.lit(1)))
         return out, {(): seen["n"]}
-    metrics = {}
-    for i, g in enumerate(groups):
-        cond = F.lit(True)
-        for k, v in zip(keys, g):
-            cond = cond & (F.col(k) == F.lit(v))
-        metrics[f"g{i}"] = F.count(F.when(cond, True))
-    out, seen = materialize_counted(df, **metrics)
-    return out, {g: seen[f"g{i}"] for i, g in enumerate(groups)}
+    out = materialize(df)
+    return out, _group_counts(out, keys)
 
 
 def _only_groups(df: DataFrame, keys: Sequence[str], groups: list[tuple]) -> DataFrame:
-    """Rows of ``df`` whose ``keys`` are among the (few) listed groups."""
-    if len(keys) == 1:
-        return df.where(F.col(keys[0]).isin([g[0] for g in groups]))
+    """Rows of ``df`` whose ``keys`` are among the listed groups."""
     allowed = df.sparkSession.createDataFrame(groups, df.select(*keys).schema)
     return df.join(F.broadcast(allowed), list(keys), "left_semi")
 
@@ -247,7 +239,7 @@ def augment_matching(
             base = _only_groups(current, keys, active)
         # The pairs after this round number at most twice those before it.
         small = fits_broadcast(spark, 4 * sum(sizes.values()))
-        paths, gains = _counted_by_group(round_paths(work, base, seed, rnd, keys, small), keys, active)
+        paths, gains = _counted_by_group(round_paths(work, base, seed, rnd, keys, small), keys)
         gained = sum(gains.values())
         current = persist(flip_paths(current, paths, keys, small), f"augment/{rnd}/matching")
         fresh = newly_covered(paths, keys)
