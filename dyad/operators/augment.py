@@ -42,7 +42,7 @@ from dyad.functions.randomness import (
 from dyad.operators.graph import symmetric_arcs
 from dyad.operators.matching import MatchingRun, RoundStat
 from dyad.operators.hubs import hub_ids, hub_join
-from dyad.session import fits_broadcast, materialize, materialize_counted
+from dyad.session import few_partitions, fits_broadcast, materialize, materialize_counted
 
 
 def _graph_keys(simple: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -68,7 +68,7 @@ def candidate_arcs(
 
     With ``small`` (the caller has counted the matching and it fits a
     broadcast) the covered ids are broadcast and the arcs never shuffle;
-    otherwise arcs at ``hubs`` are joined map-side and the rest shuffle.
+    otherwise they shuffle, with the arcs at ``hubs`` spread over many tasks.
     """
     gk = _graph_keys(simple, keys)
     cov = mates(matching, keys)
@@ -241,7 +241,7 @@ def augment_matching(
         small = fits_broadcast(spark, 4 * sum(sizes.values()))
         paths, gains = _counted_by_group(round_paths(work, base, seed, rnd, keys, small), keys)
         gained = sum(gains.values())
-        current = persist(flip_paths(current, paths, keys, small), f"augment/{rnd}/matching")
+        current = persist(few_partitions(flip_paths(current, paths, keys, small)), f"augment/{rnd}/matching")
         fresh = newly_covered(paths, keys)
         small = fits_broadcast(spark, 2 * gained)
         covered_small = fits_broadcast(spark, 2 * sum(sizes.values()) + 2 * gained)
@@ -261,7 +261,7 @@ def augment_matching(
                 added = into_fresh.join(F.broadcast(covered_now), [*keys, "id"], "left_anti")
             else:
                 added = hub_join(into_fresh, covered_now, "id", [*keys, "id"], "left_anti", hubs, gk)
-            kept = kept.unionByName(added.select(*keys, "id", "nbr"))
+            kept = few_partitions(kept.unionByName(added.select(*keys, "id", "nbr")))
         candidates = materialize(kept)
         for g in active:
             sizes[g] += gains.get(g, 0)
@@ -299,7 +299,9 @@ def color_coded_augment(
             hubs = hub_ids(simple, gk)
         work = bichromatic(candidate_arcs(simple, current, keys, hubs, small), seed, trial)
         paths = round_paths(work, current, seed, trial, keys, small)
-        current, seen = materialize_counted(flip_paths(current, paths, keys, small), rows=F.count(F.lit(1)))
+        current, seen = materialize_counted(
+            few_partitions(flip_paths(current, paths, keys, small)), rows=F.count(F.lit(1))
+        )
         size = seen["rows"]
     return current
 

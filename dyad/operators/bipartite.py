@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dyad.functions.randomness import DEFAULT_SEED, LEFT_PROPOSE, RIGHT_ACCEPT, random_key
-from dyad.operators.hubs import hub_join
+from dyad.operators.hubs import heaviest, hub_join
 from dyad.operators.matching import RoundLimitError
-from dyad.session import fits_broadcast, materialize, materialize_counted
+from dyad.session import fits_broadcast, materialize_counted
 
 
 def bipartite_round(pairs: DataFrame, left: str, right: str, seed: int, rnd: int) -> DataFrame:
@@ -32,21 +32,6 @@ def bipartite_round(pairs: DataFrame, left: str, right: str, seed: int, rnd: int
     ).select(left, right)
 
 
-def popular(pairs: DataFrame, side: str, limit: int = 10_000, min_rows: int = 10_000) -> DataFrame | None:
-    """The most frequent ids of one side (at most ``limit``, each with at
-    least ``min_rows`` pairs) as a small ``id`` table, or ``None``."""
-    top = (
-        pairs.groupBy(F.col(side).alias("id"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_rows)
-        .orderBy(F.col("n").desc(), F.col("id"))
-        .limit(limit)
-        .select("id")
-    )
-    hot, seen = materialize_counted(top, rows=F.count(F.lit(1)))
-    return hot if seen["rows"] else None
-
-
 def bipartite_maximal_matching(
     pairs: DataFrame, left: str, right: str, seed: int = DEFAULT_SEED, max_rounds: int = 200
 ) -> DataFrame:
@@ -54,7 +39,7 @@ def bipartite_maximal_matching(
 
     Matched ids leave the residual pairs by anti-joins that broadcast the
     round's new pairs when their counted size allows; otherwise the rows of
-    popular right-side ids are handled map-side.
+    popular right-side ids are spread over many tasks.
     """
     spark = pairs.sparkSession
     residual, seen = materialize_counted(
@@ -74,7 +59,8 @@ def bipartite_maximal_matching(
             kept = residual.join(F.broadcast(new.select(left)), left, "left_anti")
             kept = kept.join(F.broadcast(new.select(right)), right, "left_anti")
         else:
-            hot = hot if hot is not None else popular(residual, right)
+            if hot is None:
+                hot = heaviest(residual.groupBy(F.col(right).alias("id")).agg(F.count(F.lit(1)).alias("degree")))
             kept = residual.join(new.select(left), left, "left_anti")
             kept = hub_join(kept, new.select(right), right, [right], "left_anti", hot)
         residual, seen = materialize_counted(kept.select(left, right), rows=F.count(F.lit(1)))

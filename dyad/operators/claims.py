@@ -109,7 +109,7 @@ def covered_edge_counts(claims: DataFrame, simple: DataFrame, hubs: DataFrame |
 
     Computed as the sum of covered degrees minus the edges with both ends
     covered, so the per-claim residual never has to be listed.  Edge rows at
-    ``hubs`` are joined map-side.
+    ``hubs`` are spread over many tasks.
     """
     cov = covered(claims)
     deg = simple_degrees(simple)
@@ -270,7 +270,7 @@ def matching_summary(edges: DataFrame, claims: DataFrame) -> DataFrame:
 def free_vertices(edges: DataFrame, claims: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Per claim, each uncovered vertex with its degree and uncovered-neighbour count.
 
-    ``hubs`` of the simple graph, when given, are joined map-side.
+    Arcs into ``hubs`` of the simple graph, when given, are spread over many tasks.
     """
     simple = simple_edges(edges)
     deg = simple_degrees(simple)

@@ -138,7 +138,7 @@ def triplets(edges: DataFrame, vertices: DataFrame, hubs: DataFrame | None = Non
 
     ``vertices`` has an ``id`` column and any attribute columns, which are
     packed into one struct per endpoint; an endpoint without a vertex row
-    gets a null struct.  Edge rows at ``hubs`` are joined map-side.
+    gets a null struct.  Edge rows at ``hubs`` are spread over many tasks.
     """
     attrs = [c for c in vertices.columns if c != "id"]
     packed = vertices.select("id", F.struct(*attrs).alias("attr"))
@@ -178,8 +178,8 @@ def matched_pairs(labelled: DataFrame, flag: str = "matched") -> DataFrame:
 def leaf_vertices(simple: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Ids with one distinct neighbour: ``(id, nbr, nbr_degree)``.
 
-    Many leaves may hang off one hub, so the neighbour-degree lookup joins
-    rows at ``hubs`` (see :mod:`dyad.operators.hubs`) map-side.
+    Many leaves may hang off one hub, so the neighbour-degree lookup spreads
+    rows at ``hubs`` over many tasks (see :mod:`dyad.operators.hubs`).
     """
     deg = simple_degrees(simple)
     arcs = symmetric_arcs(simple)
@@ -191,7 +191,7 @@ def leaf_vertices(simple: DataFrame, hubs: DataFrame | None = None) -> DataFrame
 def edge_degree_triplets(simple: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Every simple edge with both endpoints' distinct-neighbour counts.
 
-    Edge rows at ``hubs`` are joined to the degrees map-side.
+    Edge rows at ``hubs`` are spread over many tasks.
     """
     deg = simple_degrees(simple)
     src_deg = deg.select(F.col("id").alias("src"), F.col("degree").alias("src_degree"))

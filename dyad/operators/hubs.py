@@ -3,14 +3,13 @@
 In a social graph one user may sit on a large share of all edges.  Grouping
 by vertex is harmless (aggregates combine map-side), but a shuffled join of
 edge rows with a per-vertex table sends every row of a hub to one task.
-:func:`hub_join` therefore splits the edge side: rows at hub vertices are
-joined map-side against a broadcast slice of the per-vertex table, and only
-the remaining rows are shuffled.
+:func:`hub_join` therefore deals the edge rows of a hub into slices by a hash
+of the row, and repeats the hub's rows of the per-vertex table once per slice.
+Both inputs are read once, and only the list of hubs is broadcast.
 
 Hubs are the vertices of largest degree, at least ``dyad.hub.minDegree``
-(default 10,000) and at most :data:`MAX_HUBS` of them, so the broadcast
-slices have a proven size bound: one row per hub (times the number of
-groups, such as claims, sharing the graph).
+(default 10,000) and at most :data:`MAX_HUBS` of them.  A vertex beyond that
+number holds less than one row in :data:`MAX_HUBS` and needs no slices.
 """
 
 from __future__ import annotations
@@ -23,13 +22,29 @@ from pyspark.sql import functions as F
 from dyad.session import materialize, materialize_counted
 
 MAX_HUBS = 10_000
+# A hub gets one slice for about every ``dyad.hub.minDegree`` rows, up to this many.
+MAX_SLICES = 10_000
 MIN_DEGREE_CONF = "dyad.hub.minDegree"
 DEFAULT_MIN_DEGREE = 10_000
 
 
+def heaviest(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame | None:
+    """The hubs among ``counts (keys, id, degree)`` as a small checkpointed
+    ``(keys, id, slices)`` table, or ``None`` when no vertex is heavy enough."""
+    min_degree = int(counts.sparkSession.conf.get(MIN_DEGREE_CONF, str(DEFAULT_MIN_DEGREE)))
+    slices = F.least(F.ceil(F.col("degree") / min_degree), F.lit(MAX_SLICES)) + 1
+    top = (
+        counts.where(F.col("degree") >= min_degree)
+        .orderBy(F.col("degree").desc(), *[F.col(k) for k in keys], F.col("id"))
+        .limit(MAX_HUBS)
+        .select(*keys, "id", slices.cast("int").alias("slices"))
+    )
+    hubs, seen = materialize_counted(top, rows=F.count(F.lit(1)))
+    return hubs if seen["rows"] else None
+
+
 def hub_ids(simple: DataFrame, keys: Sequence[str] = ()) -> DataFrame | None:
-    """The hub vertices of a simple graph as a small checkpointed ``(keys, id)``
-    table, or ``None`` when no vertex is heavy enough to need one."""
+    """The hub vertices of a simple graph, see :func:`heaviest`."""
     return hubs_and_vertices(simple, keys)[0]
 
 
@@ -37,17 +52,9 @@ def hubs_and_vertices(simple: DataFrame, keys: Sequence[str] = ()) -> tuple[Data
     """:func:`hub_ids` and the number of vertices of the graph, both read from
     a checkpointed table of degrees, so that a repeated task cannot count
     vertices twice."""
-    min_degree = int(simple.sparkSession.conf.get(MIN_DEGREE_CONF, str(DEFAULT_MIN_DEGREE)))
     ends = simple.select(*keys, F.col("src").alias("id")).unionByName(simple.select(*keys, F.col("dst").alias("id")))
     degrees = materialize(ends.groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("degree")))
-    top = (
-        degrees.where(F.col("degree") >= min_degree)
-        .orderBy(F.col("degree").desc(), *[F.col(k) for k in keys], F.col("id"))
-        .limit(MAX_HUBS)
-        .select(*keys, "id")
-    )
-    hubs, seen = materialize_counted(top, rows=F.count(F.lit(1)))
-    return (hubs if seen["rows"] else None), degrees.count()
+    return heaviest(degrees, keys), degrees.count()
 
 
 def hub_join(
@@ -60,21 +67,24 @@ def hub_join(
     hub_keys: Sequence[str] = (),
 ) -> DataFrame:
     """``big.join(small, on, how)`` with the rows of ``big`` at hub vertices
-    joined map-side.
+    spread over many tasks; ``how`` is inner, left, left_semi or left_anti.
 
     ``vertex`` is the column of ``on`` holding the vertex id; ``hubs`` comes
     from :func:`hub_ids` (``None`` plans an ordinary join) and ``hub_keys``
-    are its group columns, if any.  ``small`` must hold a bounded number of
-    rows per vertex (one, or one per group), which bounds its broadcast
-    slice.
+    are its group columns, if any.  Neither side may have a column ``slice``
+    or ``slices``.
     """
     if hubs is None:
         return big.join(small, list(on), how)
     marks = F.broadcast(hubs.withColumnRenamed("id", vertex))
     match = [*hub_keys, vertex]
-    at_hubs = big.join(marks, match, "left_semi")
-    elsewhere = big.join(marks, match, "left_anti")
-    small_at_hubs = F.broadcast(small.join(marks, match, "left_semi"))
-    hub_part = at_hubs.join(small_at_hubs, list(on), how)
-    rest = elsewhere.join(small, list(on), how)
-    return hub_part.unionByName(rest.select(*hub_part.columns))
+    slices = F.coalesce("slices", F.lit(1))
+    # The slice follows from the row alone, so a repeated task deals it the same way.
+    hashable = [name for name, kind in big.dtypes if "map<" not in kind]
+    dealt = big.join(marks, match, "left").select(
+        *big.columns, F.pmod(F.xxhash64(*hashable), slices).cast("int").alias("slice")
+    )
+    repeated = small.join(marks, match, "left").select(
+        *small.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    )
+    return dealt.join(repeated, [*on, "slice"], how).drop("slice")

@@ -46,7 +46,7 @@ def independent_set_violations(simple: DataFrame, labels: DataFrame) -> DataFram
 def undominated_vertices(simple: DataFrame, labels: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """``(id, degree)``: non-members of the graph with no member neighbour.
 
-    Arcs into ``hubs`` are checked map-side.
+    Arcs into ``hubs`` are spread over many tasks.
     """
     m = members(labels)
     arcs = symmetric_arcs(simple)

@@ -31,7 +31,7 @@ from dyad.functions.edges import high, low
 from dyad.functions.randomness import COIN, DEFAULT_SEED, PROPOSE, fair_coin, random_key
 from dyad.operators.graph import symmetric_arcs
 from dyad.operators.hubs import hub_ids, hub_join
-from dyad.session import fits_broadcast, materialize, materialize_counted
+from dyad.session import few_partitions, fits_broadcast, materialize_counted
 
 MATCHING_COLUMNS = ("src", "dst")
 
@@ -155,7 +155,7 @@ def without_vertices(
 
     With ``vertex_count`` (exact or an upper bound) known and small, the ids
     are broadcast, so the edges are filtered where they lie.  Otherwise both
-    anti-joins shuffle, with the edges at ``hubs`` handled map-side.
+    anti-joins shuffle, with the edges at ``hubs`` spread over many tasks.
     """
     small = vertex_count is not None and fits_broadcast(edges.sparkSession, vertex_count)
     kept = edges
@@ -269,7 +269,7 @@ def _fused_round(residual: DataFrame, seed: int, rnd: int, keys: Sequence[str],
     kept = retire(residual, new, keys, pair_count=edges)
     tagged = new.withColumn("pair", F.lit(True)).unionByName(kept.withColumn("pair", F.lit(False)))
     state, seen = materialize_counted(
-        tagged,
+        few_partitions(tagged),
         pairs=F.count(F.when(F.col("pair"), True)),
         edges=F.count(F.when(~F.col("pair"), True)),
     )

@@ -8,7 +8,9 @@ import re
 import pytest
 
 from dyad.operators import augment, graph, matching
+from dyad.operators.hubs import hub_ids
 from dyad.plans import claim_jobs, graph_reports, label_jobs
+from dyad.session import materialize
 from dyad.sources.tables import read_table
 
 
@@ -72,3 +74,15 @@ def test_hub_and_shuffle_paths_give_the_same_results(spark, data_dir):
         spark.conf.unset("dyad.hub.minDegree")
         spark.conf.unset("dyad.broadcast.maxRows")
     assert plain == forced
+
+
+def test_hubs_add_no_reads_of_the_graph(spark):
+    simple = materialize(spark.range(1, 50).selectExpr("0L as src", "id as dst"))
+    spark.conf.set("dyad.hub.minDegree", "10")
+    try:
+        hubs = hub_ids(simple)
+    finally:
+        spark.conf.unset("dyad.hub.minDegree")
+    for job in (graph.neighbor_summary, graph.edge_degree_triplets):
+        plain, spread = (plan_text(job(simple, found)).count("Scan ExistingRDD[src") for found in (None, hubs))
+        assert plain == spread > 0
