@@ -31,7 +31,7 @@ from dyad.functions.edges import high, low
 from dyad.functions.randomness import COIN, DEFAULT_SEED, PROPOSE, fair_coin, random_key
 from dyad.operators.graph import symmetric_arcs
 from dyad.operators.hubs import hub_ids, hub_join
-from dyad.session import few_partitions, fits_broadcast, materialize_counted
+from dyad.session import fits_broadcast, materialize_counted
 
 MATCHING_COLUMNS = ("src", "dst")
 
@@ -269,7 +269,7 @@ def _fused_round(residual: DataFrame, seed: int, rnd: int, keys: Sequence[str],
     kept = retire(residual, new, keys, pair_count=edges)
     tagged = new.withColumn("pair", F.lit(True)).unionByName(kept.withColumn("pair", F.lit(False)))
     state, seen = materialize_counted(
-        few_partitions(tagged),
+        tagged,
         pairs=F.count(F.when(F.col("pair"), True)),
         edges=F.count(F.when(~F.col("pair"), True)),
     )

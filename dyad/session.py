@@ -82,19 +82,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     A reliable checkpoint survives the loss of executors, unlike a local
     one, and keeps each loop round's plan from growing with the rounds.
+    The rows are first coalesced (without a shuffle) to at most
+    ``spark.sql.shuffle.partitions`` partitions: loop state built from
+    unions with its own last value would otherwise gain partitions,
+    and tasks, every round.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def few_partitions(df: DataFrame) -> DataFrame:
-    """``df`` in at most ``spark.sql.shuffle.partitions`` partitions, without a
-    shuffle.
-
-    For loop state that each round builds by a union with its own last value:
-    it would otherwise gain partitions, and tasks, every round.
-    """
-    return df.coalesce(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(partitions).checkpoint(eager=True)
 
 
 def materialize_counted(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
