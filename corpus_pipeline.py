@@ -15,6 +15,9 @@ from dyad.llm import contamination, line_runs, mixing, near_duplicates, quality
 from dyad.llm.tables import written
 from dyad.sources.tables import read_table
 
+# Documents that share this much of their shingles are copies of which a corpus needs one.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop poor documents, and boilerplate lines from the others."""
@@ -28,7 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    return near_duplicates.keep_one_of_each(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@
    the sketches, and pairs that may pass are checked on their full sets.
 4. Confirmed links make the final components.
 
-Two documents at the threshold miss each other in all bands with a chance of
-about 4 in 100,000; more similar ones with a far smaller one.
+The width of the bands follows the threshold: two documents just at it miss
+each other in all bands with a chance below 1 in 10,000, more similar ones with
+a far smaller one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,9 +31,10 @@ from dyad.llm.text import hash_words, mix, split_words, text_slices, window_hash
 
 WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
-BAND_REGISTERS = 8
-# Estimates this far below the threshold (six standard deviations) are not checked.
-_MARGIN = 0.14
+# The chance that two documents at the threshold may have of sharing no band.
+_MAX_MISSED = 1e-4
+# Estimates this many standard deviations below the threshold are not checked.
+_MARGIN = 6.3
 # Most documents and shingles that a block of a cluster should have.
 _BLOCK_DOCS = 1_000
 _BLOCK_SHINGLES = 1_000_000
@@ -98,21 +100,34 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_sketches, schema)
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    count = REGISTERS // BAND_REGISTERS
-    for batch in batches:
-        registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16)
-        parts = registers.reshape(len(batch), count, BAND_REGISTERS).astype(np.uint64)
-        keys = np.tile(np.arange(count, dtype=np.uint64), (len(batch), 1))
-        for register in range(BAND_REGISTERS):
-            keys = mix(keys * np.uint64(65_599) + parts[:, :, register])
-        ids = np.repeat(batch.column("doc_id").to_numpy(), count)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel().view(np.int64))], ["doc_id", "band"])
+def band_registers(min_percent: int) -> int:
+    """The most registers per band with which documents at the threshold still meet."""
+    width = 1
+    while width < REGISTERS and (1 - (min_percent / 100) ** (width + 1)) ** (REGISTERS // (width + 1)) <= _MAX_MISSED:
+        width += 1
+    return width
 
 
-def candidate_clusters(sketches: DataFrame) -> DataFrame:
+def _bands(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    count = REGISTERS // width
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16)
+            parts = registers.reshape(len(batch), REGISTERS)[:, : count * width].reshape(len(batch), count, width).astype(np.uint64)
+            keys = np.tile(np.arange(count, dtype=np.uint64), (len(batch), 1))
+            for register in range(width):
+                keys = mix(keys * np.uint64(65_599) + parts[:, :, register])
+            ids = np.repeat(batch.column("doc_id").to_numpy(), count)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel().view(np.int64))], ["doc_id", "band"])
+
+    return bands
+
+
+def candidate_clusters(sketches: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """``(id, component)``: documents joined through equal bands."""
-    members = written(sketches.select("doc_id", "registers").mapInArrow(_bands, "doc_id long, band long"), "bands")
+    bands = sketches.select("doc_id", "registers").mapInArrow(_bands(band_registers(min_percent)), "doc_id long, band long")
+    members = written(bands, "bands")
     meetings = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("docs"))
     meetings = meetings.where(F.col("first") < F.col("last"))
     # Two documents meet in most bands as a pair; only larger bands need their members.
@@ -164,9 +179,10 @@ def _labels(linked: np.ndarray) -> np.ndarray:
         labels = lower
 
 
-def _estimated(registers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _estimated(registers: np.ndarray, sizes: np.ndarray, min_percent: int) -> np.ndarray:
     """Marks the pairs whose estimated similarity may reach the threshold."""
-    least = MIN_SIMILARITY_PERCENT / 100
+    least = min_percent / 100
+    margin = _MARGIN * np.sqrt(least * (1 - least) / REGISTERS)
     pairs, counts = [], []
     for row in range(1, len(sizes)):
         ratio = np.minimum(sizes[:row], sizes[row]) / np.maximum(sizes[:row], sizes[row])
@@ -178,29 +194,32 @@ def _estimated(registers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     possible = np.zeros((len(sizes), len(sizes)), bool)
     if pairs:
         (a, b), (above, below) = np.concatenate(pairs, axis=1), np.concatenate(counts, axis=1)
-        likely = joint_similarity(above, below, sizes[a], sizes[b]) >= least - _MARGIN
+        likely = joint_similarity(above, below, sizes[a], sizes[b]) >= least - margin
         possible[a[likely], b[likely]] = possible[b[likely], a[likely]] = True
     return possible
 
 
-def _verify(pack: pd.DataFrame) -> pd.DataFrame:
-    """Confirmed links within one pack, as stars around the smallest ids."""
-    found = []
-    for _, cluster in pack.groupby("component"):
-        cluster = cluster.sort_values("doc_id")
-        ids, sizes = cluster["doc_id"].to_numpy(), cluster["n_shingles"].to_numpy()
-        registers = np.frombuffer(b"".join(cluster["registers"]), np.uint16).reshape(len(ids), -1)
-        possible = _estimated(registers, sizes)
-        near = _labels(possible)
-        for label in np.flatnonzero(np.bincount(near) > 1):
-            group = np.flatnonzero(near == label)
-            common = _common([np.frombuffer(cluster["shingles"].iat[i], np.uint64) for i in group]).astype(np.int64)
-            union = sizes[group][:, None] + sizes[group][None, :] - common
-            linked = possible[np.ix_(group, group)] & (100 * common >= MIN_SIMILARITY_PERCENT * union)
-            lowest = _labels(linked)
-            apart = lowest != np.arange(len(group))
-            found.append(pd.DataFrame({"a": ids[group[lowest[apart]]], "b": ids[group[apart]]}))
-    return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+def _verify(min_percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def verify(pack: pd.DataFrame) -> pd.DataFrame:
+        """Confirmed links within one pack, as stars around the smallest ids."""
+        found = []
+        for _, cluster in pack.groupby("component"):
+            cluster = cluster.sort_values("doc_id")
+            ids, sizes = cluster["doc_id"].to_numpy(), cluster["n_shingles"].to_numpy()
+            registers = np.frombuffer(b"".join(cluster["registers"]), np.uint16).reshape(len(ids), -1)
+            possible = _estimated(registers, sizes, min_percent)
+            near = _labels(possible)
+            for label in np.flatnonzero(np.bincount(near) > 1):
+                group = np.flatnonzero(near == label)
+                common = _common([np.frombuffer(cluster["shingles"].iat[i], np.uint64) for i in group]).astype(np.int64)
+                union = sizes[group][:, None] + sizes[group][None, :] - common
+                linked = possible[np.ix_(group, group)] & (100 * common >= min_percent * union)
+                lowest = _labels(linked)
+                apart = lowest != np.arange(len(group))
+                found.append(pd.DataFrame({"a": ids[group[lowest[apart]]], "b": ids[group[apart]]}))
+        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+
+    return verify
 
 
 def one_row_per_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -215,7 +234,7 @@ def one_row_per_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.where(known).dropDuplicates(["doc_id"]).unionByName(docs.where(~known))
 
 
-def confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame) -> DataFrame:
+def confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """Links ``(a, b)`` that join exactly the documents which are similar
     enough, directly or through others, within each candidate cluster."""
     members = sketches.join(clusters.withColumnRenamed("id", "doc_id"), "doc_id").drop("set_a", "set_b")
@@ -247,12 +266,14 @@ def confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame) -
         .withColumn("pack_b", F.greatest("block", "partner"))
         .drop("blocks", "block", "partner")
     )
-    return rows.groupBy("pack", "pack_a", "pack_b").applyInPandas(_verify, "a long, b long")
+    return rows.groupBy("pack", "pack_a", "pack_b").applyInPandas(_verify(min_percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row with an id.
 
+    Documents are similar when they share at least ``min_percent`` of the
+    shingles that either has.
     ``component_id`` is the smallest id that similar documents lead to, the
     document's own included; ``kept`` marks that document.  Documents without
     words or text are linked with nothing.  Rows that share an id are one
@@ -264,7 +285,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = sketches.join(classes.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
     heads = written(heads, "distinct-sketches")
     single = one_row_per_id(docs.select("doc_id", "text"), sketches)
-    links = written(confirmed_links(single, heads, candidate_clusters(heads)), "near-links")
+    links = written(confirmed_links(single, heads, candidate_clusters(heads, min_percent), min_percent), "near-links")
     merged = components(links).withColumnRenamed("id", "first")
     resolved = classes.join(merged, "first", "left").select(
         "set_a", "set_b", "copies", F.coalesce("component", "first").alias("component_id")
@@ -277,12 +298,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return found.union(empty).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The documents, with all their columns, of which one per group of near
     duplicates stays.  One of the rows that share an id stays, too; rows without
     id are kept as they are."""
     dropped = free_name(docs, "dropped")
-    found = written(near_duplicates(docs), "near-duplicates")
+    found = written(near_duplicates(docs, min_percent), "near-duplicates")
     verdicts = found.groupBy("doc_id").agg((~F.bool_or("kept")).alias(dropped))
     judged = one_row_per_id(docs, found).join(verdicts, "doc_id", "left")
     return judged.where(~F.coalesce(dropped, F.lit(False))).select(*docs.columns)

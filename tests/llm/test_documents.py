@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dyad.llm import contamination, language, licenses, line_runs, mixing, near_duplicates, quality, toxicity
 
 # The columns beyond the first four clash with names that the operators use themselves.
@@ -94,6 +95,15 @@ def test_near_duplicates_match_brute_force(docs):
     assert Counter(row["doc_id"] for row in single.collect()) == Counter({None, *TEXTS} - {5, 6})
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    # 104 words have 100 shingles. The pairs share 90 of 110 (82%), 100 of 125 (80%) and 100 of 126 (79%).
+    texts = {1: words(104), 2: words(94) + " " + words(10, 900), 3: words(104, 2000), 4: words(129, 2000), 5: words(104, 4000), 6: words(130, 4000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {row["doc_id"] for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3, 5, 6}
+    assert near_duplicates.near_duplicates(docs).where("kept").count() == 6
+    assert [near_duplicates.band_registers(percent) for percent in (80, 85)] == [6, 8]
+
+
 def test_contamination_marks_words_in_benchmark_windows(spark, docs):
     items = [("a", words(20)), ("b", "one"), ("c", None), ("c", ""), ("d", words(13, 300))]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
