@@ -64,11 +64,13 @@ def test_quality_statistics_match_brute_force(docs):
         assert row["base_failed"] == (len(found) < 50 or 2 * len(repeated) > len(found))
 
 
-def test_documents_of_boilerplate_are_rejected(spark):
-    shared = "\n".join(f"menu entry {n} " + words(10) for n in range(8))
-    rows = [(n, f"{shared}\nown {n}", "h") for n in range(30)] + [(99, words(80, 5000), "h"), (None, "x", "h")]
-    kept = quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    assert {row["doc_id"] for row in kept.collect()} == {99, None}
+def test_one_of_many_near_copies_stays_whole(spark):
+    shared = [f"menu entry {n} " + words(10, 100 * n) for n in range(8)]
+    texts = {n: "\n".join([*shared, f"own {n}"]) for n in range(30)}
+    # The smallest id holds a shared line, too, but is too short to be kept.
+    rows = [(n, text, "h") for n, text in texts.items()] + [(-1, shared[0], "h"), (99, words(80, 5000), "h"), (None, "x", "h")]
+    kept = by_id(quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert set(kept) == {0, 99, None} and kept[0]["text"] == texts[0]
 
 
 def test_line_removal_keeps_the_largest_id(docs):
