@@ -73,6 +73,15 @@ def test_one_of_many_near_copies_stays_whole(spark):
     assert set(kept) == {0, 99, None} and kept[0]["text"] == texts[0]
 
 
+def test_boilerplate_is_a_share_of_the_host(spark):
+    # 30 of 1,000 texts hold the rare line, 60 the common one, and all a short one.
+    rare, common, short = "rare " + words(10), "common " + words(10), "Thank you."
+    texts = [(n, "\n".join([*[rare] * (n < 30), *[common] * (n < 60), short, words(50, 60 * n)]), "h") for n in range(1000)]
+    kept = by_id(quality.keep_good_documents(spark.createDataFrame(texts, "doc_id long, text string, source string")))
+    for n, text, _ in texts:
+        assert kept[n]["text"] == (text if n == 0 else text.replace(common + "\n", ""))
+
+
 def test_line_removal_keeps_the_largest_id(docs):
     kept = by_id(line_runs.kept_lines(docs))
     holders = defaultdict(set)
