@@ -82,6 +82,16 @@ def test_boilerplate_is_a_share_of_the_host(spark):
         assert kept[n]["text"] == (text if n == 0 else text.replace(common + "\n", ""))
 
 
+def test_repeated_boilerplate_counts_at_every_place(spark):
+    # Of the last text, 48% are one shared line four times, 45% another and 7% its own.
+    twelve, many = words(12, 1000), words(45, 2000)
+    texts = {n: "\n".join([twelve, many, words(200, 5000 + 200 * n)]) for n in range(24)}
+    texts[500] = "\n".join([*[twelve] * 4, many, words(7, 3000)])
+    rows = [(n, text, "h") for n, text in texts.items()]
+    judged = by_id(quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert not judged[500]["base_failed"] and {n for n in judged if judged[n]["kept"]} == set(range(24))
+
+
 def test_line_removal_keeps_the_largest_id(docs):
     kept = by_id(line_runs.kept_lines(docs))
     holders = defaultdict(set)
