@@ -1,8 +1,9 @@
 """Toxic sentences by a support vector machine on a subsequence string kernel.
 
 Two words are alike when they share subsequences of three letters; gaps inside
-a subsequence weaken it but do not break it, so ``idxiot`` and ``i d i o t`` stay
-close to ``idiot``.  The kernel is approximated from a few landmark words
+a subsequence weaken it but do not break it.  A word is also like a landmark
+whose stretches of four and five letters it holds, each with at most one letter
+inserted, so ``idxiot`` is as good as ``idiot`` and ``idiom`` is not.  The kernel is approximated from a few landmark words
 (Nyström): words typical of toxic training documents, chosen so that all of
 those documents are covered.  A sentence is as close to a landmark as its
 closest word, and a document scores as its worst sentence.
@@ -82,6 +83,46 @@ def _norms(owner: np.ndarray, count: int) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 1e-9))[sizes]
 
 
+class Stretches:
+    """The stretches of four and five letters that landmarks consist of."""
+
+    def __init__(self, landmarks: pa.Array):
+        word, number = self._found(*_spell(landmarks), inserted=False)
+        self.numbers = np.unique(number)
+        self.shares = np.zeros((len(landmarks), len(self.numbers)))
+        self.shares[word, np.searchsorted(self.numbers, number)] = 1
+        self.shares /= np.maximum(1, self.shares.sum(axis=1, keepdims=True))
+
+    @staticmethod
+    def _found(letters: np.ndarray, owner: np.ndarray, inserted: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches of words, also those around one inserted letter; none
+        is inserted before the first or after the last letter of a word."""
+        words, numbers = [owner[:0]], [letters[:0]]
+        for size in (4, 5):
+            for gap in range(size if inserted else 1):
+                places = np.arange(size) + (np.arange(size) >= gap) * (gap > 0)
+                count = max(0, len(letters) - places[-1])
+                inside = owner[:count] == owner[len(owner) - count :]
+                if gap:
+                    inside &= (letters[gap - 1 :][:count] != _WORD_END) & (letters[gap + 1 :][:count] != _WORD_END)
+                inside = np.flatnonzero(inside)
+                number = np.zeros(len(inside), np.int64)
+                for place in places:
+                    number = number * (_WORD_END + 1) + letters[inside + place]
+                words.append(owner[inside])
+                numbers.append(number)
+        return np.concatenate(words), np.concatenate(numbers)
+
+    def held(self, letters: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+        """The share of each landmark (row) that each of ``count`` words holds."""
+        word, number = self._found(letters, owner)
+        column = np.searchsorted(self.numbers, number)
+        known = np.append(self.numbers, -1)[column] == number
+        pairs = np.unique(word[known] * (len(self.numbers) + 1) + column[known])
+        word, column = np.divmod(pairs, len(self.numbers) + 1)
+        return np.reshape([np.bincount(word, row[column], minlength=count) for row in self.shares], (len(self.shares), count))
+
+
 class StringKernel:
     """Similarities of words to the landmarks, between 0 and about 1."""
 
@@ -93,6 +134,9 @@ class StringKernel:
             np.add.at(self.table, (word, number), weight)
         self.table /= _norms(owner, len(landmarks))[:, None]
         self.ceiling = self.table.max(axis=0, initial=0)
+        self.stretches = Stretches(pa.array(landmarks, pa.string()))
+        # How similar each landmark is to itself, and so a word that holds all of it.
+        self.own = (self.table**2).sum(axis=1)
         values, vectors = np.linalg.eigh(self.similarities(pa.array(landmarks, pa.string()))[1])
         self.whiten = vectors * np.where(values > 1e-3, 1 / np.sqrt(np.maximum(values, 1e-3)), 0)
 
@@ -112,7 +156,8 @@ class StringKernel:
         for word, number, weight in _subsequences(letters, owner):
             for landmark, row in enumerate(self.table):
                 found[landmark] += weight * np.bincount(word, row[number], minlength=len(close))
-        found = (found / norms[close]).T
+        held = self.stretches.held(letters, owner, len(close))
+        found = np.maximum(found / norms[close], self.own[:, None] * held).T
         similar = found.max(axis=1, initial=0) >= _MIN_SIMILARITY
         found = found[similar]
         return close[similar], np.where(found >= _MIN_SIMILARITY, found, 0) ** _SHARPNESS

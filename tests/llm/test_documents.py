@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,6 +171,15 @@ def test_toxicity_tolerates_disguise(spark):
     assert all(scores[i]["score"] >= 0.5 for i in (1, 2, 3, 4)) and all(scores[i]["score"] < 0.5 for i in (5, 6))
 
 
+def test_toxicity_finds_short_insults_with_a_foreign_letter(spark):
+    # The insults and sentences are made up for this test.
+    texts = [(n, f"{words(20, n)}. you are a {'glorp' if n % 2 else 'good friend'} today.", n % 2) for n in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), F.lit(True))
+    toxic = model.score(pa.array([f"what a {word}" for word in ("glorp", "gxlorp", "glxorp", "gloxrp", "glorxp", "glorm", "glop")])) >= 0.5
+    assert toxic.tolist() == [True] * 5 + [False] * 2
+
+
 def test_mixing_meets_the_weights(spark):
     rows = spark.range(20_000).selectExpr("id as doc_id", "'12345' as text", "if(id % 4 = 0, 'rare', 'common') as source", "1 as copy")
     mixed = mixing.mix_sources(rows, {"rare": 3.0, "common": 1.0})
