@@ -11,17 +11,22 @@ from dyad.llm import (
     contamination,
     language,
     lattice,
+    lexical_search,
     licenses,
     line_runs,
     mixing,
     near_duplicates,
+    phrases,
     quality,
+    token_counts,
     toxicity,
 )
 from dyad.sources.tables import read_table
 
 # The subword vocabulary of the language model, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "piece_bpe_32k.model"
+# The vocabulary whose tokens are counted, in the same folder.
+COUNTED_VOCABULARY = "byte_bpe_50k.json"
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -103,3 +108,21 @@ def find_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents repeated so that every source weighs the same."""
     return mixing.mix_sources(read_table(spark, sf_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where its
+    answers may have leaked from."""
+    return lexical_search.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def mine_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fixed phrases of each language."""
+    return phrases.mine_phrases(read_table(spark, sf_dir, "documents"))
+
+
+def count_tokens(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens each document takes, and whether that is too long for one
+    training sequence."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], COUNTED_VOCABULARY)
+    return token_counts.count_tokens(read_table(spark, sf_dir, "documents"), vocabulary)
