@@ -89,7 +89,7 @@ class LineRuns:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``(doc_id, key)``: the lines that documents lose.
+    """``(doc_id, text_key, place)``: the lines that documents lose.
 
     A line is lost when it has at least ``min_chars`` characters, its
     normalised form is in at least ``min_documents`` documents, and the
@@ -97,23 +97,23 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: i
     an id are one document; rows without id lose nothing.
     """
     batch_of = F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES)).cast("int")
-    lines = written(document_lines(docs, min_chars).select("doc_id", "key", batch_of.alias("batch")), "line-keys")
+    lines = written(document_lines(docs, min_chars).select("doc_id", "text_key", "place", "key", batch_of.alias("batch")), "line-keys")
     runs = LineRuns(docs.sparkSession, f"line_runs_{uuid.uuid4().hex[:12]}", min_documents)
     try:
         for batch in range(BATCHES):
-            runs.add(lines.where(F.col("batch") == batch))
+            runs.add(lines.where(F.col("batch") == batch).select("doc_id", "key"))
         frequent = written(runs.frequent_lines(), "repeated-lines")
     finally:
         runs.drop()
     found = join_facts(lines, frequent, "key", "docs", "doc_id")
-    return found.where(F.col("doc_id") != F.col("last_doc")).select("doc_id", "key")
+    return found.where(F.col("doc_id") != F.col("last_doc")).select("doc_id", "text_key", "place")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every column and row, without its repeated lines."""
-    return remove_lines(docs, repeated_lines(docs), MIN_CHARS)
+    return remove_lines(docs, repeated_lines(docs))
 
 
 def kept_lines(docs: DataFrame, name: str = "kept_lines") -> DataFrame:
     """``docs`` with the array of its remaining lines in a column ``name``."""
-    return with_kept_lines(docs, repeated_lines(docs), MIN_CHARS, name)
+    return with_kept_lines(docs, repeated_lines(docs), name)

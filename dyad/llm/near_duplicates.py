@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dyad.llm.components import components
 from dyad.llm.setsketch import REGISTERS, joint_similarity, sketch_sets
-from dyad.llm.tables import free_name, join_facts, written
+from dyad.llm.tables import join_facts, sent_if_small, without_ids, written
 from dyad.llm.text import hash_words, mix, split_words, text_slices, window_hashes
 
 WORDS = 5
@@ -253,6 +253,8 @@ def confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame, m
     alone = F.col("blocks") == 1
     own_pack = F.pmod(F.xxhash64("component"), F.lit(packs))
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    # Only texts of candidates are moved, unless there are very many.
+    texts = texts.join(sent_if_small(written(members.select("doc_id"), "candidates")), "doc_id", "left_semi")
     rows = (
         texts.join(placed, "doc_id")
         .select("doc_id", "component", "n_shingles", "registers", "blocks", "block", "text")
@@ -302,8 +304,6 @@ def keep_one_of_each(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT)
     """The documents, with all their columns, of which one per group of near
     duplicates stays.  One of the rows that share an id stays, too; rows without
     id are kept as they are."""
-    dropped = free_name(docs, "dropped")
     found = written(near_duplicates(docs, min_percent), "near-duplicates")
-    verdicts = found.groupBy("doc_id").agg((~F.bool_or("kept")).alias(dropped))
-    judged = one_row_per_id(docs, found).join(verdicts, "doc_id", "left")
-    return judged.where(~F.coalesce(dropped, F.lit(False))).select(*docs.columns)
+    copies = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
+    return without_ids(one_row_per_id(docs, found), copies.select("doc_id"))

@@ -2,24 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyad.session import work_dir
+from dyad.session import fits_broadcast, work_dir
 
 # Keys holding at least 1 / MAX_HOT_KEYS of all rows count as hot, so there are at most this many.
 MAX_HOT_KEYS = 2_000
 SPREAD = 64
 
 
+# The folders that the innermost temporary_tables() block is to delete.
+_temporary: list[list[str]] = []
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into the shared working folder and read it
     back: later steps neither recompute it nor depend on any executor."""
     path = work_dir(df.sparkSession, name)
+    if _temporary:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables that :func:`written` makes inside the block when it
+    ends.  Results must have been written elsewhere by then."""
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        for folder in _temporary.pop():
+            path = hadoop.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def sent_if_small(table: DataFrame, size: Column | None = None) -> DataFrame:
+    """``table``, to be sent to every task of a join when a count shows that it
+    has few rows, or few entries where ``size`` tells those of a row.  A larger one
+    is joined as usual.  ``table`` should be a written one."""
+    rows = table.agg(F.sum(size)).first()[0] or 0 if size is not None else table.count()
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, rows) else table
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in the one column of
+    ``ids``; rows without id stay.  Texts are moved only if ``ids`` is large."""
+    return docs.join(sent_if_small(written(ids.toDF("doc_id").distinct(), "left-out")), "doc_id", "left_anti").select(*docs.columns)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until ``df`` has no such column."""
     taken = {column.lower() for column in df.columns}

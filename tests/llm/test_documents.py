@@ -7,10 +7,13 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dyad.llm import contamination, language, licenses, line_runs, mixing, near_duplicates, quality, toxicity
+from dyad.llm.tables import temporary_tables, written
+from dyad.session import work_dir
 
 # The columns beyond the first four clash with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, key string, share int, kept boolean, row string"
@@ -203,3 +206,36 @@ def test_empty_tables(spark, nothing):
         toxicity.score_toxicity(nothing, model),
     ):
         assert result.isEmpty()
+
+
+def test_long_texts_lose_many_lines_quickly(spark):
+    lines = [f"line number {n} is the same in all five documents" for n in range(60_000)]
+    docs = spark.createDataFrame([(n, "\n".join([*lines, f"own {n}"])) for n in range(5)], "doc_id long, text string")
+    texts = {row["doc_id"]: row["text"] for row in line_runs.remove_repeated_lines(docs).collect()}
+    assert texts == {**{n: f"own {n}" for n in range(4)}, 4: "\n".join([*lines, "own 4"])}
+
+
+def test_rows_that_share_an_id_lose_their_own_lines(spark):
+    rows = [(n, SHARED + f"\nown {n}") for n in range(5)] + [(0, f"first\n{SHARED}\nlast"), (0, None)]
+    left = line_runs.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(row["text"] for row in left.collect()) == Counter(["own 0", "own 1", "own 2", "own 3", SHARED + "\nown 4", "first\nlast", None])
+
+
+@pytest.mark.parametrize("most_rows", ["0", "1000000"])
+def test_small_and_large_removals_give_the_same(spark, docs, most_rows):
+    spark.conf.set("dyad.broadcast.maxRows", most_rows)
+    try:
+        assert {row["doc_id"] for row in near_duplicates.keep_one_of_each(docs).collect()} == {None, *TEXTS} - {5, 6}
+        assert {row["doc_id"] for row in quality.keep_good_documents(docs).collect()} == {None, 4, 5, 6, 7, 8, 9, 10, 11, 13}
+    finally:
+        spark.conf.unset("dyad.broadcast.maxRows")
+
+
+def test_tables_of_finished_stages_are_deleted(spark, docs):
+    output = work_dir(spark, "kept")
+    with temporary_tables(spark):
+        table = written(docs, "temporary")
+        table.write.parquet(output)
+    assert spark.read.parquet(output).count() == docs.count()
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.inputFiles()[0].rsplit("/", 1)[0])
