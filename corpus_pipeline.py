@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dyad.llm import contamination, line_runs, mixing, near_duplicates, quality
-from dyad.llm.tables import written
+from dyad.llm.tables import temporary_tables
+from dyad.session import work_dir
 from dyad.sources.tables import read_table
 
 # Documents that share this much of their shingles are copies of which a corpus needs one.
@@ -59,8 +60,12 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
+    """Apply all stages to ``documents``.  The output of every stage stays in the
+    working folder; the tables made on the way to it are deleted."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        output = work_dir(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
