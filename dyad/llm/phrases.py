@@ -33,8 +33,10 @@ MAX_PHRASES = 2_000
 CONTAINED_PERCENT = 80
 # The survivors' filter takes this many bytes at most, and two for each survivor below that.
 FILTER_BYTES = 32 << 20
-_BUCKET_BYTES = 16 << 20
+_BUCKET_BYTES = 4 << 20
 _PROBES = 3
+# Texts worked through at a time; their sequences take about fifty times as much memory.
+_SLICE_BYTES = 2 << 20
 _PIECES = LOWER_CASE.translate(bytes(10 if chr(code) in ".,;:!?\n\v\f\r" else code for code in range(256)))
 
 
@@ -96,7 +98,7 @@ def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 def _bucket_counts(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, max_bytes=_SLICE_BYTES):
             keys, counts = np.unique(np.concatenate(_Sequences(texts, rows.column("lang")).keys), return_counts=True)
             filled, starts = np.unique(_bucket_of(keys, buckets), return_index=True)
             if not len(filled):
@@ -161,7 +163,7 @@ def _survivors(min_count: int, max_bits: int) -> Callable[[Iterator[pa.RecordBat
                 summary = summary or FrequentItems(mass // min_count + 1)
                 waiting.append((items, counts))
                 size += len(items) // 4
-                if size > max(summary.capacity, 1 << 20):
+                if size > max(summary.capacity, 1 << 18):
                     merge_waiting()
         yield from finished()
 
@@ -188,7 +190,7 @@ class _Filter:
 
 def _count_passing(frequent: _Filter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, max_bytes=_SLICE_BYTES):
             found = _Sequences(texts, rows.column("lang"))
             names = ["lang", "words", "phrase", "count"]
             totals = np.bincount(found.lang_of, minlength=len(found.langs))
