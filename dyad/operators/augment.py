@@ -163,25 +163,19 @@ def newly_covered(paths: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _group_counts(df: DataFrame, keys: Sequence[str]) -> dict:
-    if not keys:
-        return {(): df.count()}
-    return {tuple(r[k] for k in keys): r["n"] for r in df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()}
+def _sizes(matching: DataFrame, keys: Sequence[str], streak: int) -> DataFrame:
+    """``(keys, size, streak)``: the pairs of each group and its slow rounds so far."""
+    return matching.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"), F.lit(streak).alias("streak"))
 
 
-def _counted_by_group(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict]:
-    """Checkpoint ``df`` and count its rows per group."""
-    if not keys:
-        out, seen = materialize_counted(df, n=F.count(F.lit(1)))
-        return out, {(): seen["n"]}
-    out = materialize(df)
-    return out, _group_counts(out, keys)
-
-
-def _only_groups(df: DataFrame, keys: Sequence[str], groups: list[tuple]) -> DataFrame:
-    """Rows of ``df`` whose ``keys`` are among the listed groups."""
-    allowed = df.sparkSession.createDataFrame(groups, df.select(*keys).schema)
-    return df.join(F.broadcast(allowed), list(keys), "left_semi")
+def _next_sizes(groups: DataFrame, paths: DataFrame, keys: Sequence[str], min_gain: float) -> DataFrame:
+    """The table of :func:`_sizes` after a round that found ``paths``."""
+    gains = paths.select(*keys, F.lit(1).alias("size"), F.lit(0).alias("streak"), F.lit(1).alias("gain"))
+    summed = groups.withColumn("gain", F.lit(0)).unionByName(gains).groupBy(*keys).agg(
+        F.sum("size").alias("size"), F.max("streak").alias("streak"), F.sum("gain").alias("gain")
+    )
+    slow = F.col("gain") <= min_gain * F.col("size")
+    return summed.select(*keys, "size", F.when(slow, F.col("streak") + 1).otherwise(0).alias("streak"))
 
 
 def augment_matching(
@@ -195,17 +189,17 @@ def augment_matching(
     maximal: bool = False,
     on_round=None,
     start_round: int = 1,
-    start_streak: dict | None = None,
+    start_streak: int = 0,
     persist=None,
     hubs: DataFrame | None | str = "find",
 ) -> MatchingRun:
     """Rounds of three-edge augmentation until growth stalls.
 
     A round is *slow* when its gain is at most ``min_gain`` times the new
-    size (so an empty round is slow); each group stops after ``patience``
-    slow rounds in a row, or after ``max_rounds``.  The stopping rule is
-    tracked per group of ``keys``; groups are few (claims), so their counts
-    are the only thing the loop collects.
+    size (so an empty round is slow); each group of ``keys`` stops after
+    ``patience`` slow rounds in a row, or after ``max_rounds``.  Sizes and slow
+    rounds are kept in a table with a row per group, and the loop reads only
+    totals of it, so any number of groups can run at once.
 
     The candidate arcs are built once and then maintained: arcs from the
     newly covered free ends are dropped, and, unless the caller declares the
@@ -214,7 +208,9 @@ def augment_matching(
     are added.  The newly covered ids are broadcast when their exact count
     is small.
 
-    ``start_round`` and ``start_streak`` resume a run from a saved matching;
+    ``start_round`` and ``start_streak`` (slow rounds in a row) resume a run from
+    a saved matching; ``on_round(round, matching, streak)`` is called after each
+    round with the shortest streak of all groups;
     ``persist(df, name)`` cuts lineage (a reliable checkpoint by default).
     ``hubs`` of the graph are found unless passed in (``None`` for none).
     """
@@ -224,56 +220,112 @@ def augment_matching(
     if isinstance(hubs, str):
         hubs = hub_ids(simple, gk)
     current = persist(matching.select(*keys, "src", "dst"), "augment/start")
-    sizes = _group_counts(current, keys)
-    streak = {g: (start_streak or {}).get(g, 0) for g in sizes}
-    small = fits_broadcast(spark, 2 * sum(sizes.values()))
+    totals = {
+        "pairs": F.coalesce(F.sum("size"), F.lit(0)),
+        "active": F.count(F.when(F.col("streak") < patience, True)),
+        "waiting": F.count(F.when(F.col("streak") >= patience, True)),
+        "streak": F.coalesce(F.min("streak"), F.lit(0)),
+    }
+    groups, seen = materialize_counted(_sizes(current, keys, start_streak), **totals)
+    small = fits_broadcast(spark, 2 * seen["pairs"])
     candidates = materialize(candidate_arcs(simple, current, keys, hubs, small).drop("mate"))
     run = MatchingRun(matching=current)
     for rnd in range(start_round, max_rounds + 1):
-        active = [g for g in sizes if streak[g] < patience]
-        if not active:
+        if not seen["active"]:
             break
         work, base = candidates, current
-        if keys and len(active) < len(sizes):
-            work = _only_groups(work, keys, active)
-            base = _only_groups(current, keys, active)
+        if keys and seen["waiting"]:
+            active = groups.where(F.col("streak") < patience).select(*keys)
+            active = F.broadcast(active) if fits_broadcast(spark, seen["active"]) else active
+            work, base = (df.join(active, list(keys), "left_semi") for df in (candidates, current))
         # The pairs after this round number at most twice those before it.
-        small = fits_broadcast(spark, 4 * sum(sizes.values()))
-        paths, gains = _counted_by_group(round_paths(work, base, seed, rnd, keys, small), keys)
-        gained = sum(gains.values())
+        small = fits_broadcast(spark, 4 * seen["pairs"])
+        paths = materialize(round_paths(work, base, seed, rnd, keys, small))
+        before = seen["pairs"]
+        groups, seen = materialize_counted(_next_sizes(groups, paths, keys, min_gain), **totals)
+        gained = seen["pairs"] - before
         current = persist(flip_paths(current, paths, keys, small), f"augment/{rnd}/matching")
-        fresh = newly_covered(paths, keys)
-        small = fits_broadcast(spark, 2 * gained)
-        covered_small = fits_broadcast(spark, 2 * sum(sizes.values()) + 2 * gained)
-        if small:
-            kept = candidates.join(F.broadcast(fresh), [*keys, "id"], "left_anti")
-        else:
-            kept = hub_join(candidates, fresh, "id", [*keys, "id"], "left_anti", hubs, gk)
-        if not maximal:
-            fresh_nbrs = fresh.withColumnRenamed("id", "nbr")
-            arcs = symmetric_arcs(simple, gk)
-            if small:
-                into_fresh = arcs.join(F.broadcast(fresh_nbrs), [*gk, "nbr"])
-            else:
-                into_fresh = hub_join(arcs, fresh_nbrs, "nbr", [*gk, "nbr"], "inner", hubs, gk)
-            covered_now = mates(current, keys).select(*keys, "id")
-            if covered_small:
-                added = into_fresh.join(F.broadcast(covered_now), [*keys, "id"], "left_anti")
-            else:
-                added = hub_join(into_fresh, covered_now, "id", [*keys, "id"], "left_anti", hubs, gk)
-            kept = kept.unionByName(added.select(*keys, "id", "nbr"))
-        candidates = materialize(kept)
-        for g in active:
-            sizes[g] += gains.get(g, 0)
-            slow = gains.get(g, 0) <= min_gain * sizes[g]
-            streak[g] = streak[g] + 1 if slow else 0
-        run.rounds.append(RoundStat("augment", rnd, sum(sizes.values()), gained))
+        candidates = candidates.select(*keys, "id", "nbr")
+        candidates = materialize(_next_candidates(simple, candidates, current, paths, keys, gained, before, maximal, hubs))
+        run.rounds.append(RoundStat("augment", rnd, seen["pairs"], gained))
         if on_round is not None:
-            on_round(rnd, current, dict(streak))
+            on_round(rnd, current, seen["streak"])
     run.matching = current
     return run
 
 
+def _next_candidates(
+    simple: DataFrame,
+    candidates: DataFrame,
+    matching: DataFrame,
+    paths: DataFrame,
+    keys: Sequence[str],
+    gained: int,
+    pairs: int,
+    maximal: bool,
+    hubs: DataFrame | None,
+) -> DataFrame:
+    """The candidate arcs ``(id, nbr)`` after ``gained`` paths were flipped in
+    ``pairs`` pairs, which made ``matching``.
+
+    Arcs from the newly covered ids go.  Unless every neighbour of a free vertex
+    was covered before (``maximal``), arcs from free vertices into them are new.
+    """
+    spark, gk, fresh = simple.sparkSession, _graph_keys(simple, keys), newly_covered(paths, keys)
+    small = fits_broadcast(spark, 2 * gained)
+    if small:
+        kept = candidates.join(F.broadcast(fresh), [*keys, "id"], "left_anti")
+    else:
+        kept = hub_join(candidates, fresh, "id", [*keys, "id"], "left_anti", hubs, gk)
+    if maximal:
+        return kept
+    fresh_nbrs, arcs = fresh.withColumnRenamed("id", "nbr"), symmetric_arcs(simple, gk)
+    if small:
+        into_fresh = arcs.join(F.broadcast(fresh_nbrs), [*gk, "nbr"])
+    else:
+        into_fresh = hub_join(arcs, fresh_nbrs, "nbr", [*gk, "nbr"], "inner", hubs, gk)
+    covered_now = mates(matching, keys).select(*keys, "id")
+    if fits_broadcast(spark, 2 * pairs + 2 * gained):
+        added = into_fresh.join(F.broadcast(covered_now), [*keys, "id"], "left_anti")
+    else:
+        added = hub_join(into_fresh, covered_now, "id", [*keys, "id"], "left_anti", hubs, gk)
+    return kept.unionByName(added.select(*keys, "id", "nbr"))
+
+
+def _with_mates(
+    arcs: DataFrame, matching: DataFrame, keys: Sequence[str], small: bool, hubs: DataFrame | None, hub_keys: Sequence[str]
+) -> DataFrame:
+    """Candidate arcs ``(id, nbr)`` with the neighbour's ``mate``."""
+    covered = mates(matching, keys).withColumnRenamed("id", "nbr")
+    if small:
+        return arcs.join(F.broadcast(covered), [*keys, "nbr"])
+    return hub_join(arcs, covered, "nbr", [*keys, "nbr"], "inner", hubs, hub_keys)
+
+
+def promising_arcs(
+    arcs: DataFrame, matching: DataFrame, keys: Sequence[str] = (), small: bool = False, hubs: DataFrame | None = None
+) -> DataFrame:
+    """The candidate arcs ``(id, nbr)`` that belong to an augmenting path of
+    three edges.
+
+    A matched pair is part of one when both its ends have free neighbours and
+    these are not one and the same vertex.  Free vertices only ever get fewer, so a
+    pair that fails never becomes part of a path later.
+    """
+    gk = [key for key in keys if hubs is not None and key in hubs.columns]
+    placed = _with_mates(arcs, matching, keys, small, hubs, gk)
+    at_low, at_high = F.when(F.col("nbr") < F.col("mate"), F.col("id")), F.when(F.col("nbr") > F.col("mate"), F.col("id"))
+    ends = placed.groupBy(*keys, low("nbr", "mate").alias("src"), high("nbr", "mate").alias("dst")).agg(
+        F.min(at_low).alias("a"), F.max(at_low).alias("a_last"), F.min(at_high).alias("b"), F.max(at_high).alias("b_last")
+    )
+    # Comparisons with a missing side are null and drop the pair.
+    open_pairs = ends.where((F.col("a") != F.col("b_last")) | (F.col("a_last") != F.col("b")))
+    open_ends = mates(open_pairs, keys).select(*keys, F.col("id").alias("nbr"))
+    if small:
+        return arcs.join(F.broadcast(open_ends), [*keys, "nbr"], "left_semi")
+    return hub_join(arcs, open_ends, "nbr", [*keys, "nbr"], "left_semi", hubs, gk)
+
+
 def color_coded_augment(
     simple: DataFrame,
     matching: DataFrame,
@@ -285,22 +337,34 @@ def color_coded_augment(
 
     Each trial finds vertex-disjoint augmenting paths inside the
     two-colour subgraph of the current matching and flips them in the whole
-    matching.  The matching is counted at every checkpoint, and while it is
-    small enough to broadcast, every join against it is map-side.
+    matching.  A trial reads only the arcs from free to covered vertices, which
+    are kept up to date from trial to trial.  When a trial finds nothing, arcs that
+    no colouring can make part of a path are dropped (:func:`promising_arcs`); once
+    none is left, the remaining trials have nothing to find and are skipped.
     """
-    spark = simple.sparkSession
+    spark, rows = simple.sparkSession, F.count(F.lit(1))
     gk = _graph_keys(simple, keys)
-    current, seen = materialize_counted(matching.select(*keys, "src", "dst"), rows=F.count(F.lit(1)))
+    current, seen = materialize_counted(matching.select(*keys, "src", "dst"), rows=rows)
     size = seen["rows"]
     hubs = None if fits_broadcast(spark, 4 * size) else hub_ids(simple, gk)
+    arcs = materialize(candidate_arcs(simple, current, keys, hubs, hubs is None).select(*keys, "id", "nbr"))
+    pruned = False
     for trial in range(1, trials + 1):
         small = fits_broadcast(spark, 4 * size)
         if not small and hubs is None:
             hubs = hub_ids(simple, gk)
-        work = bichromatic(candidate_arcs(simple, current, keys, hubs, small), seed, trial)
-        paths = round_paths(work, current, seed, trial, keys, small)
-        current, seen = materialize_counted(flip_paths(current, paths, keys, small), rows=F.count(F.lit(1)))
-        size = seen["rows"]
+        work = bichromatic(_with_mates(arcs, current, keys, small, hubs, gk), seed, trial)
+        paths, found = materialize_counted(round_paths(work, current, seed, trial, keys, small), rows=rows)
+        if found["rows"]:
+            current = materialize(flip_paths(current, paths, keys, small))
+            arcs = materialize(_next_candidates(simple, arcs, current, paths, keys, found["rows"], size, False, hubs))
+            size += found["rows"]
+            pruned = False
+        elif not pruned:
+            arcs, seen = materialize_counted(promising_arcs(arcs, current, keys, small, hubs), rows=rows)
+            pruned = True
+            if not seen["rows"]:
+                break
     return current
 
 

@@ -149,10 +149,10 @@ def compute_matching_resumable(
     else:
         start = aug_done[-1]["round"] + 1 if aug_done else 1
         current = store.load(f"augment/{start - 1}/matching") if aug_done else pairs
-        streak = {(): aug_done[-1]["streak"]} if aug_done else None
+        streak = aug_done[-1]["streak"] if aug_done else 0
 
-        def on_aug_round(rnd, cur, streaks):
-            store.record("augment", rnd, 0, 0, streaks[()])
+        def on_aug_round(rnd, cur, slow):
+            store.record("augment", rnd, 0, 0, slow)
             tick()
 
         run = augment.augment_matching(

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from dyad.operators import augment
 from dyad.operators import claims as claim_ops
 from dyad.plans import claim_jobs
 from dyad.sources.tables import read_table
@@ -127,3 +128,31 @@ def test_per_claim_repeats_rows_for_any_number_of_claims(spark):
     rows = claim_ops.per_claim(edges, claims)
     assert rows.columns == ["claim_id", "src", "dst"]
     assert rows.count() == rows.distinct().count() == 2 * 10_001
+
+
+def test_only_arcs_of_augmenting_paths_are_promising(spark):
+    # 1=2 has free neighbours 5 and 6 on its two ends, 3=4 only 7 on both, and 8=9 none at one end.
+    matching = spark.createDataFrame([(1, 2), (3, 4), (8, 9)], "src bigint, dst bigint")
+    arcs = spark.createDataFrame([(5, 1), (6, 2), (5, 2), (7, 3), (7, 4), (6, 8)], "id bigint, nbr bigint")
+    for small in (True, False):
+        found = augment.promising_arcs(arcs, matching, small=small)
+        assert sorted(map(tuple, found.select("id", "nbr").collect())) == [(5, 1), (5, 2), (6, 2)]
+
+
+def test_trials_stop_once_no_path_is_left(spark):
+    # A path of four vertices: flipping its middle pair leaves nothing to augment.
+    simple = spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "src bigint, dst bigint")
+    found = augment.color_coded_augment(simple, spark.createDataFrame([(2, 3)], "src bigint, dst bigint"), trials=500)
+    assert sorted(map(tuple, found.collect())) == [(1, 2), (3, 4)]
+
+
+def test_groups_stop_on_their_own(spark):
+    # Group n is a path of four whose middle pair is matched, or an isolated pair.
+    graph = [(10 * n + a, 10 * n + a + 1) for n in range(300) for a in (1, 2, 3)]
+    claims = [(n, 10 * n + 2, 10 * n + 3) if n % 2 else (n, 10 * n + 1, 10 * n + 2) for n in range(300)]
+    run = augment.augment_matching(
+        spark.createDataFrame(graph, "src bigint, dst bigint"),
+        spark.createDataFrame(claims, "claim_id int, src bigint, dst bigint"), keys=("claim_id",),
+    )
+    sizes = {row["claim_id"]: row["count"] for row in run.matching.groupBy("claim_id").count().collect()}
+    assert sizes == {n: 2 if n % 2 else 1 for n in range(300)}
