@@ -370,47 +370,46 @@ def color_coded_augment(
 
 def random_bipartite_subgraph(
     simple: DataFrame, matching: DataFrame, groups: DataFrame, seed: int = DEFAULT_SEED, trial: int = 1,
-    keys: Sequence[str] = ("claim_id",),
+    keys: Sequence[str] = ("claim_id",), hubs: DataFrame | None = None,
 ) -> DataFrame:
     """The two-colour subgraph of colour coding, per group.
 
     ``groups`` is the simple graph already expanded per group (one row per
     group and edge).  Both ends of every same-colour matched pair are
     dropped; the result keeps the edges between two colours whose ends both
-    survive, with ``src_colour`` and whether the pair is matched.
+    survive, with ``src_colour`` and whether the pair is matched.  Edges at
+    ``hubs`` are spread over many tasks.
     """
     def colour(c):
         return fair_coin(seed, COLOUR, trial, c)
 
     same = matching.where(colour("src") == colour("dst"))
     dropped = newly_covered(same.select(*keys, F.col("src").alias("free_src"), F.col("dst").alias("free_dst")), keys)
-    kept = (
-        groups.where(colour("src") != colour("dst"))
-        .join(dropped.withColumnRenamed("id", "src"), [*keys, "src"], "left_anti")
-        .join(dropped.withColumnRenamed("id", "dst"), [*keys, "dst"], "left_anti")
-    )
+    kept = groups.where(colour("src") != colour("dst"))
+    for end in ("src", "dst"):
+        kept = hub_join(kept, dropped.withColumnRenamed("id", end), end, [*keys, end], "left_anti", hubs)
     flagged = matching.select(*keys, "src", "dst", F.lit(True).alias("matched"))
     return kept.join(flagged, [*keys, "src", "dst"], "left").select(
         *keys, "src", "dst", colour("src").alias("src_colour"), F.coalesce("matched", F.lit(False)).alias("matched")
     )
 
 
-def remaining_augmenting_paths(simple: DataFrame, matching: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def remaining_augmenting_paths(
+    simple: DataFrame, matching: DataFrame, keys: Sequence[str] = (), hubs: DataFrame | None = None
+) -> DataFrame:
     """Per matched pair {u, v}: its free-neighbour counts and the number of
     three-edge augmenting paths through it, ``|F(u)| * |F(v)| - |F(u) & F(v)|``.
 
     Common free neighbours are found by checking, for every arc u-a to a
     free a, whether the arc v-a exists: an equi-join on (v, a), never a
-    pairing of neighbour lists.
+    pairing of neighbour lists.  Arcs at ``hubs`` are spread over many tasks.
     """
     gk = _graph_keys(simple, keys)
     cov = mates(matching, keys)
     arcs = symmetric_arcs(simple, gk)
-    free_arcs = (
-        arcs.join(cov, [*gk, "id"])
-        .join(cov.select(*keys, F.col("id").alias("nbr")), [*keys, "nbr"], "left_anti")
-        .select(*keys, "id", "nbr", "mate")
-    )
+    from_covered = hub_join(arcs, cov, "id", [*gk, "id"], "inner", hubs, gk)
+    covered_nbrs = cov.select(*keys, F.col("id").alias("nbr"))
+    free_arcs = hub_join(from_covered, covered_nbrs, "nbr", [*keys, "nbr"], "left_anti", hubs, gk).select(*keys, "id", "nbr", "mate")
     counts = free_arcs.groupBy(*keys, "id").agg(F.count(F.lit(1)).alias("free"))
     shared = (
         free_arcs.join(

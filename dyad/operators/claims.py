@@ -289,20 +289,23 @@ def free_vertices(edges: DataFrame, claims: DataFrame, hubs: DataFrame | None =
     )
 
 
-def uncovered_edges(simple: DataFrame, claims: DataFrame, cov: DataFrame | None = None) -> DataFrame:
-    """Per claim, the simple edges with neither end covered (the residual graph)."""
+def uncovered_edges(
+    simple: DataFrame, claims: DataFrame, cov: DataFrame | None = None, hubs: DataFrame | None = None
+) -> DataFrame:
+    """Per claim, the simple edges with neither end covered (the residual graph).
+
+    Edges at ``hubs`` are spread over many tasks.
+    """
     cov = covered(claims) if cov is None else cov
     grid = per_claim(simple, claims)
-    return (
-        grid.join(cov.withColumnRenamed("id", "src"), [CLAIM, "src"], "left_anti")
-        .join(cov.withColumnRenamed("id", "dst"), [CLAIM, "dst"], "left_anti")
-        .select(CLAIM, "src", "dst")
-    )
+    for end in ("src", "dst"):
+        grid = hub_join(grid, cov.withColumnRenamed("id", end), end, [CLAIM, end], "left_anti", hubs)
+    return grid.select(CLAIM, "src", "dst")
 
 
-def residual_edges(edges: DataFrame, claims: DataFrame) -> DataFrame:
+def residual_edges(simple: DataFrame, claims: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Per claim, the friendships whose two users are both uncovered."""
-    return uncovered_edges(simple_edges(edges), claims)
+    return uncovered_edges(simple, claims, hubs=hubs)
 
 
 def repair_claims(claims: DataFrame, edges: DataFrame) -> DataFrame:

@@ -150,21 +150,24 @@ def triplets(edges: DataFrame, vertices: DataFrame, hubs: DataFrame | None = Non
     )
 
 
-def aggregate_neighbors(simple: DataFrame, vertices: DataFrame | None, *aggs, where=None) -> DataFrame:
+def aggregate_neighbors(
+    simple: DataFrame, vertices: DataFrame | None, *aggs, where=None, hubs: DataFrame | None = None
+) -> DataFrame:
     """Reduce over each vertex's neighbours: ``(id, <aggs>)``.
 
     The arcs ``(id, nbr)`` of the simple graph carry the neighbour's
     attributes from ``vertices`` (an ``id`` column plus attributes, renamed
     ``nbr_<name>``) when given; ``where`` filters the arcs first.  The
     aggregates are any Spark aggregate columns (``max_by``, ``bool_and``,
-    ``bit_or``, ...), combined map-side before the shuffle.
+    ``bit_or``, ...), combined map-side before the shuffle.  Arcs into ``hubs``
+    are spread over many tasks when they meet the attributes.
     """
     arcs = symmetric_arcs(simple)
     if vertices is not None:
         renamed = vertices.select(
             F.col("id").alias("nbr"), *[F.col(c).alias(f"nbr_{c}") for c in vertices.columns if c != "id"]
         )
-        arcs = arcs.join(renamed, "nbr", "left")
+        arcs = hub_join(arcs, renamed, "nbr", ["nbr"], "left", hubs)
     if where is not None:
         arcs = arcs.where(where)
     return arcs.groupBy("id").agg(*aggs)

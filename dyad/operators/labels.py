@@ -33,14 +33,15 @@ def members(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("label") == 1).select("id").distinct()
 
 
-def independent_set_violations(simple: DataFrame, labels: DataFrame) -> DataFrame:
-    """Simple edges whose two ends are both members."""
-    m = members(labels)
-    return (
-        simple.join(m.withColumnRenamed("id", "src"), "src", "left_semi")
-        .join(m.withColumnRenamed("id", "dst"), "dst", "left_semi")
-        .select("src", "dst")
-    )
+def independent_set_violations(simple: DataFrame, labels: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+    """Simple edges whose two ends are both members.
+
+    Edges at ``hubs`` are spread over many tasks.
+    """
+    found = simple.select("src", "dst")
+    for end in ("src", "dst"):
+        found = hub_join(found, members(labels).withColumnRenamed("id", end), end, [end], "left_semi", hubs)
+    return found.select("src", "dst")
 
 
 def undominated_vertices(simple: DataFrame, labels: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def undominated_vertices(simple: DataFrame, labels: DataFrame, hubs: DataFrame |
 def verify_independent_set(simple: DataFrame, labels: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """One row ``(independent, maximal, size)`` for the members of ``labels``."""
     tagged = (
-        independent_set_violations(simple, labels).select(F.lit(0).alias("kind"))
+        independent_set_violations(simple, labels, hubs).select(F.lit(0).alias("kind"))
         .unionByName(undominated_vertices(simple, labels, hubs).select(F.lit(1).alias("kind")))
         .unionByName(members(labels).select(F.lit(2).alias("kind")))
     )

@@ -109,7 +109,8 @@ def free_vertices(spark: SparkSession, tables: str) -> DataFrame:
 
 def residual_edges(spark: SparkSession, tables: str) -> DataFrame:
     mc, fl = _load(spark, tables)
-    return claims.residual_edges(fl, mc)
+    simple = materialize(graph.simple_edges(fl))
+    return claims.residual_edges(simple, mc, hub_ids(simple))
 
 
 def repair_claims(spark: SparkSession, tables: str) -> DataFrame:
@@ -122,7 +123,7 @@ def complete_claims(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED)
     mc, fl = _load(spark, tables)
     repaired = materialize(claims.repair_claims(mc, fl))
     simple = materialize(graph.simple_edges(fl))
-    residual = claims.uncovered_edges(simple, mc, cov=claims.covered(repaired))
+    residual = claims.uncovered_edges(simple, mc, claims.covered(repaired), hub_ids(simple))
     added = matching.maximal_matching(residual, seed=seed, keys=KEYS).matching
     return repaired.unionByName(added.select(*KEYS, "src", "dst"))
 
@@ -133,30 +134,35 @@ def _valid(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return simple, materialize(claims.valid_claims(mc, simple))
 
 
+def _candidates(simple: DataFrame, valid: DataFrame) -> DataFrame:
+    """Arcs from free to covered users per claim; those at hubs are spread over many tasks."""
+    return augment.candidate_arcs(simple, valid, KEYS, hub_ids(simple))
+
+
 def free_proposals(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED, rnd: int = 1) -> DataFrame:
     """Round 1 of augmentation per valid claim: each free user's pick among
     its covered friends."""
     simple, valid = _valid(spark, tables)
-    return augment.free_proposals(augment.candidate_arcs(simple, valid, KEYS), seed, rnd, KEYS)
+    return augment.free_proposals(_candidates(simple, valid), seed, rnd, KEYS)
 
 
 def accept_free_proposals(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED, rnd: int = 1) -> DataFrame:
     """Each covered user's random pick among the free friends proposing to it."""
     simple, valid = _valid(spark, tables)
-    proposals = augment.free_proposals(augment.candidate_arcs(simple, valid, KEYS), seed, rnd, KEYS)
+    proposals = augment.free_proposals(_candidates(simple, valid), seed, rnd, KEYS)
     return augment.accept_free_proposals(proposals, seed, rnd, KEYS)
 
 
 def augmenting_paths(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED, rnd: int = 1) -> DataFrame:
     """The vertex-disjoint augmenting paths found in round 1 per valid claim."""
     simple, valid = _valid(spark, tables)
-    return augment.round_paths(augment.candidate_arcs(simple, valid, KEYS), valid, seed, rnd, KEYS)
+    return augment.round_paths(_candidates(simple, valid), valid, seed, rnd, KEYS)
 
 
 def flip_paths(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED, rnd: int = 1) -> DataFrame:
     """Each valid claim after flipping its round-1 augmenting paths."""
     simple, valid = _valid(spark, tables)
-    paths = augment.round_paths(augment.candidate_arcs(simple, valid, KEYS), valid, seed, rnd, KEYS)
+    paths = augment.round_paths(_candidates(simple, valid), valid, seed, rnd, KEYS)
     return augment.flip_paths(valid, paths, KEYS)
 
 
@@ -169,14 +175,14 @@ def augment_matching(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED)
 def remaining_augmenting_paths(spark: SparkSession, tables: str) -> DataFrame:
     """Per matched pair of each valid claim, the three-edge augmenting paths left."""
     simple, valid = _valid(spark, tables)
-    return augment.remaining_augmenting_paths(simple, valid, KEYS)
+    return augment.remaining_augmenting_paths(simple, valid, KEYS, hub_ids(simple))
 
 
 def random_bipartite_subgraph(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED, trial: int = 1) -> DataFrame:
     """The two-colour subgraph of trial 1 per valid claim."""
     simple, valid = _valid(spark, tables)
     grid = claims.per_claim(simple, valid)
-    return augment.random_bipartite_subgraph(simple, valid, grid, seed, trial, KEYS)
+    return augment.random_bipartite_subgraph(simple, valid, grid, seed, trial, KEYS, hub_ids(simple))
 
 
 def color_coded_augment(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED, trials: int = 100) -> DataFrame:

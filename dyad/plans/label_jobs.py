@@ -28,7 +28,9 @@ def verify_independent_set(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def independent_set_violations(spark: SparkSession, tables: str) -> DataFrame:
-    return labels.independent_set_violations(*_load(spark, tables))
+    simple, labelled = _load(spark, tables)
+    simple = materialize(simple)
+    return labels.independent_set_violations(simple, labelled, hub_ids(simple))
 
 
 def undominated_vertices(spark: SparkSession, tables: str) -> DataFrame:

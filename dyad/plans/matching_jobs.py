@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dyad.functions.randomness import DEFAULT_SEED
 from dyad.operators import augment, bipartite, closeness, graph, matching
 from dyad.operators.claims import verify_claims
-from dyad.operators.hubs import hubs_and_vertices
+from dyad.operators.hubs import hub_ids, hubs_and_vertices
 from dyad.session import materialize, materialize_counted, work_dir
 from dyad.sources.tables import copurchase_edges, read_table
 from dyad.sources.text import read_edges, read_matching, write_matching
@@ -115,8 +115,9 @@ def match_and_verify(spark: SparkSession, tables: str, output: str | None = None
     links = read_table(spark, tables, "friend_links")
     result = _match_and_write(links, output, "matching", seed)
     as_claim = result.matching.select(F.lit(1).alias("claim_id"), "src", "dst")
+    simple = materialize(graph.simple_edges(links))
     verdict = materialize(
-        verify_claims(as_claim, links).select(
+        verify_claims(as_claim, links, simple, hub_ids(simple)).select(
             "valid", "reason", "size", "maximal",
             (F.lit(result.vertices) - 2 * F.col("size")).alias("free_vertices"),
         )
@@ -152,11 +153,11 @@ def match_edge_files(
 def checked_matching_file(spark: SparkSession, path: str, edges: DataFrame, size: int) -> DataFrame:
     """The pairs ``(src, dst)`` of a matching file; raises unless they are
     ``size`` pairs that form a maximal matching of ``edges``."""
-    claim = materialize(read_matching(spark, path))
-    verdict = verify_claims(claim, edges).first()
+    claim, simple = materialize(read_matching(spark, path)), materialize(graph.simple_edges(edges))
+    verdict = verify_claims(claim, edges, simple, hub_ids(simple)).first()
     if verdict is None:
         # No pairs at all: right only for a graph without edges.
-        if size or not graph.simple_edges(edges).isEmpty():
+        if size or not simple.isEmpty():
             raise VerificationError(f"{path} holds no pairs")
     elif verdict["size"] != size:
         raise VerificationError(f"{path} holds {verdict['size']} pairs instead of {size}")
@@ -224,10 +225,11 @@ def two_round_matching(simple: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     """A cheap partial matching: two propose-accept-retire rounds from empty."""
     pairs = simple.select("src", "dst").where(F.lit(False))
     residual = materialize(simple)
+    hubs = hub_ids(residual)
     for rnd in (1, 2):
         new = materialize(matching.round_pairs(residual, seed, rnd))
         pairs = pairs.unionByName(new)
-        residual = materialize(matching.retire(residual, new))
+        residual = materialize(matching.retire(residual, new, hubs=hubs))
     return pairs
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from dyad.functions.randomness import COLOUR, fair_coin
 from dyad.operators import augment
 from dyad.operators import claims as claim_ops
 from dyad.plans import claim_jobs
@@ -156,3 +157,27 @@ def test_groups_stop_on_their_own(spark):
     )
     sizes = {row["claim_id"]: row["count"] for row in run.matching.groupBy("claim_id").count().collect()}
     assert sizes == {n: 2 if n % 2 else 1 for n in range(300)}
+
+
+def test_every_targeted_user_accepts_a_proposer(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    proposers = {}
+    for row in claim_jobs.free_proposals(spark, tables).collect():
+        proposers.setdefault((row["claim_id"], row["target"]), set()).add(row["id"])
+    accepted = {(row["claim_id"], row["id"]): row["proposer"] for row in claim_jobs.accept_free_proposals(spark, tables).collect()}
+    assert proposers and accepted.keys() == proposers.keys()
+    assert all(accepted[key] in proposers[key] for key in accepted)
+
+
+def test_two_colour_subgraph_has_every_edge_it_should(spark, data_dir):
+    simple, valid = claim_jobs._valid(spark, f"{data_dir}/sf0.001")
+    colour = fair_coin(42, COLOUR, 1, "id").alias("colour")
+    colours = {row["id"]: row["colour"] for row in claim_ops.graph_ids(simple).select("id", colour).collect()}
+    pairs = {tuple(row) for row in valid.select("claim_id", "src", "dst").collect()}
+    dropped = {(claim, end) for claim, a, b in pairs if colours[a] == colours[b] for end in (a, b)}
+    want = {
+        (claim, a, b, colours[a], (claim, a, b) in pairs)
+        for claim in {row[0] for row in pairs} for a, b in map(tuple, simple.select("src", "dst").collect())
+        if colours[a] != colours[b] and not {(claim, a), (claim, b)} & dropped
+    }
+    assert want and {tuple(row) for row in claim_jobs.random_bipartite_subgraph(spark, f"{data_dir}/sf0.001").collect()} == want

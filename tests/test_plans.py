@@ -64,6 +64,12 @@ def test_hub_and_shuffle_paths_give_the_same_results(spark, data_dir):
         (label_jobs.undominated_vertices, ()),
         (label_jobs.verify_independent_set, ()),
         (matching_jobs.maximal_matching, ()),
+        (matching_jobs.matching_round, ()),
+        (claim_jobs.residual_edges, ()),
+        (claim_jobs.flip_paths, ()),
+        (claim_jobs.random_bipartite_subgraph, ()),
+        (claim_jobs.remaining_augmenting_paths, ()),
+        (label_jobs.independent_set_violations, ()),
     ]
     plain = [sorted(tuple(r) for r in job(spark, tables, *args).collect()) for job, args in jobs]
     spark.conf.set("dyad.hub.minDegree", "3")
@@ -73,7 +79,7 @@ def test_hub_and_shuffle_paths_give_the_same_results(spark, data_dir):
     finally:
         spark.conf.unset("dyad.hub.minDegree")
         spark.conf.unset("dyad.broadcast.maxRows")
-    assert plain == forced
+    assert all(plain) and plain == forced
 
 
 def test_hubs_add_no_reads_of_the_graph(spark):
