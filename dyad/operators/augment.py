@@ -313,6 +313,7 @@ def promising_arcs(
     pair that fails never becomes part of a path later.
     """
     gk = [key for key in keys if hubs is not None and key in hubs.columns]
+    arcs = arcs.select(*keys, "id", "nbr")
     placed = _with_mates(arcs, matching, keys, small, hubs, gk)
     at_low, at_high = F.when(F.col("nbr") < F.col("mate"), F.col("id")), F.when(F.col("nbr") > F.col("mate"), F.col("id"))
     ends = placed.groupBy(*keys, low("nbr", "mate").alias("src"), high("nbr", "mate").alias("dst")).agg(
@@ -337,34 +338,27 @@ def color_coded_augment(
 
     Each trial finds vertex-disjoint augmenting paths inside the
     two-colour subgraph of the current matching and flips them in the whole
-    matching.  A trial reads only the arcs from free to covered vertices, which
-    are kept up to date from trial to trial.  When a trial finds nothing, arcs that
-    no colouring can make part of a path are dropped (:func:`promising_arcs`); once
-    none is left, the remaining trials have nothing to find and are skipped.
+    matching, in one job.  When a trial finds nothing, and no colouring could
+    (:func:`promising_arcs`), the remaining trials are skipped.
     """
     spark, rows = simple.sparkSession, F.count(F.lit(1))
     gk = _graph_keys(simple, keys)
     current, seen = materialize_counted(matching.select(*keys, "src", "dst"), rows=rows)
-    size = seen["rows"]
+    size, checked = seen["rows"], False
     hubs = None if fits_broadcast(spark, 4 * size) else hub_ids(simple, gk)
-    arcs = materialize(candidate_arcs(simple, current, keys, hubs, hubs is None).select(*keys, "id", "nbr"))
-    pruned = False
     for trial in range(1, trials + 1):
         small = fits_broadcast(spark, 4 * size)
         if not small and hubs is None:
             hubs = hub_ids(simple, gk)
-        work = bichromatic(_with_mates(arcs, current, keys, small, hubs, gk), seed, trial)
-        paths, found = materialize_counted(round_paths(work, current, seed, trial, keys, small), rows=rows)
-        if found["rows"]:
-            current = materialize(flip_paths(current, paths, keys, small))
-            arcs = materialize(_next_candidates(simple, arcs, current, paths, keys, found["rows"], size, False, hubs))
-            size += found["rows"]
-            pruned = False
-        elif not pruned:
-            arcs, seen = materialize_counted(promising_arcs(arcs, current, keys, small, hubs), rows=rows)
-            pruned = True
-            if not seen["rows"]:
+        arcs = candidate_arcs(simple, current, keys, hubs, small)
+        paths = round_paths(bichromatic(arcs, seed, trial), current, seed, trial, keys, small)
+        flipped, seen = materialize_counted(flip_paths(current, paths, keys, small), rows=rows)
+        if seen["rows"] > size:
+            current, size, checked = flipped, seen["rows"], False
+        elif not checked:
+            if promising_arcs(arcs, current, keys, small, hubs).isEmpty():
                 break
+            checked = True
     return current
 
 
