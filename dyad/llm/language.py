@@ -8,7 +8,6 @@ false positives, and the language with the largest share wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,7 +26,6 @@ MIN_SHARE = 1e-5
 SLOT_BITS = 20
 PROBES = 2
 
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters other than letters separate words.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in LOWER_CASE)
 
@@ -127,7 +125,7 @@ def _predict(filters: LanguageFilters) -> Callable[[Iterator[pa.RecordBatch]], I
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if len(filters.languages):
                 shares = filters.shares(*_ngrams(texts))
-                lettered = np.array([_LETTER.search(text) is not None for text in texts.to_pylist()])
+                lettered = np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()])
                 best = np.where(lettered, shares.argmax(axis=1), best)
                 score = np.where(lettered, shares.max(axis=1), 0.0)
             yield pa.RecordBatch.from_arrays(

@@ -158,10 +158,10 @@ def test_licenses_are_found_with_gaps(spark):
 
 def test_languages_are_told_apart(spark):
     english, german = "the house and the garden with the old tree", "das haus und der garten mit dem alten baum"
-    rows = [(1, english, "en"), (2, german, "de"), (3, None, "en"), (4, "12 34!", None)]
+    rows = [(1, english, "en"), (2, german, "de"), (3, None, "en"), (4, "12 34!", None), (5, "½ ² ①", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = by_id(language.identify_languages(docs, language.train_filters(docs)))
-    assert [found[i]["lang_pred"] for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
+    assert [found[i]["lang_pred"] for i in (1, 2, 3, 4, 5)] == ["en", "de", "und", "und", "und"]
 
 
 def test_toxicity_tolerates_disguise(spark):
