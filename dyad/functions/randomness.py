@@ -27,6 +27,9 @@ LEFT_PROPOSE = "left"      # bipartite: a left vertex picks a right neighbour
 RIGHT_ACCEPT = "right"     # bipartite: a right vertex picks a proposer
 SELECT = "select"          # a vertex competes for a place in an independent set
 TIE = "tie"                # order among equally close pairs
+SLOT = "slot"              # an edge picks time slots to try
+CONTEST = "contest"        # edges or paths compete for what they share
+MOVE = "move"              # order in which items change their place
 
 
 def round_salt(seed: int, tag: str, rnd: int) -> int:
