@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dyad.functions.randomness import DEFAULT_SEED
-from dyad.operators import augment, bipartite, closeness, graph, matching
+from dyad.operators import augment, bipartite, closeness, cover, graph, long_paths, matching
 from dyad.operators.claims import verify_claims
 from dyad.operators.hubs import hub_ids, hubs_and_vertices
 from dyad.session import materialize, materialize_counted, work_dir
@@ -76,13 +76,17 @@ def match_edges(
     return MatchingResult(second.matching, _trace(spark, first.rounds + second.rounds, vertices), vertices)
 
 
+def _write_result(result: MatchingResult, path: str) -> None:
+    """Write the pairs as text to ``path`` and the rounds as Parquet to ``<path>-rounds``."""
+    write_matching(result.matching, path)
+    result.trace.coalesce(1).write.mode("overwrite").parquet(f"{path}-rounds")
+
+
 def _match_and_write(edges: DataFrame, output: str | None, name: str, seed: int, src="src", dst="dst") -> MatchingResult:
     """Match, write the pairs as text to ``output`` and the rounds of both
     phases as Parquet to ``<output>-rounds``."""
     result = match_edges(edges, seed=seed, src=src, dst=dst)
-    path = (output or work_dir(edges.sparkSession, name)).rstrip("/")
-    write_matching(result.matching, path)
-    result.trace.coalesce(1).write.mode("overwrite").parquet(f"{path}-rounds")
+    _write_result(result, (output or work_dir(edges.sparkSession, name)).rstrip("/"))
     return result
 
 
@@ -92,6 +96,37 @@ def compute_matching(spark: SparkSession, tables: str, output: str | None = None
     return _match_and_write(read_table(spark, tables, "friend_links"), output, "matching", seed).matching
 
 
+def nearly_maximum_matching(
+    spark: SparkSession, tables: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Pair up as many friends as practical: a matching without augmenting paths
+    of up to five edges, so with at least three quarters of the largest possible
+    number of pairs.  Written like the result of :func:`compute_matching`."""
+    simple, seen = materialize_counted(_friend_graph(spark, tables), rows=F.count(F.lit(1)))
+    hubs, vertices = hubs_and_vertices(simple)
+    first = matching.maximal_matching(simple, seed=seed, edge_count=seen["rows"])
+    second = long_paths.augment_long_paths(simple, first.matching, seed, hubs)
+    result = MatchingResult(second.matching, _trace(spark, first.rounds + second.rounds, vertices), vertices)
+    _write_result(result, (output or work_dir(spark, "large-matching")).rstrip("/"))
+    return result.matching
+
+
+def matching_certificate(
+    spark: SparkSession, tables: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Prove how many pairs any matching of the friendship graph can have:
+    ``(id, weight)``, whose total is that bound.  Writes the total beside the
+    size of a computed maximal matching to ``output`` as Parquet."""
+    simple = materialize(_friend_graph(spark, tables))
+    weights = cover.fractional_cover(simple, seed=seed)
+    size = matching.maximal_matching(simple, seed=seed).size()
+    report = weights.agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("total_weight")).withColumn(
+        "matching_size", F.lit(size).cast("bigint")
+    )
+    report.write.mode("overwrite").parquet(output or work_dir(spark, "certificate"))
+    return weights
+
+
 def matching_trace(spark: SparkSession, tables: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Round-by-round convergence of the friendship matching job:
     ``(phase, round, matching_size, free_vertices)``."""
