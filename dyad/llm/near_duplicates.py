@@ -4,10 +4,13 @@
    form a class, and only its smallest id goes on.
 2. Bands of registers bring similar documents together.  Documents that meet
    in some band, directly or through others, form a candidate cluster.
-3. Clusters are packed into tasks of bounded size; a large cluster is dealt in
-   blocks, and each two blocks meet once.  There, similarity is estimated from
-   the sketches, and pairs that may pass are checked on their full sets.
-4. Confirmed links make the final components.
+3. In a large cluster, each document is first checked against one other, its
+   leader: of the smallest documents of its bands, the one it shares most bands
+   with.  That joins nearly all copies of a text with one check each.
+4. Small clusters, and what the leaders of a large one left apart, are packed into
+   tasks of bounded size.  There, similarity is estimated from the sketches, and
+   pairs that may pass are checked on their full sets.
+5. Confirmed links make the final components.
 
 The width of the bands follows the threshold: two documents just at it miss
 each other in all bands with a chance below 1 in 10,000, more similar ones with
@@ -21,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dyad.llm.components import components
@@ -125,7 +128,8 @@ def _bands(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 
 def candidate_clusters(sketches: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
-    """``(id, component)``: documents joined through equal bands."""
+    """``(doc_id, component, leader)``: documents joined through equal bands.
+    The leader has a smaller id; the smallest document of a cluster has none."""
     bands = sketches.select("doc_id", "registers").mapInArrow(_bands(band_registers(min_percent)), "doc_id long, band long")
     members = written(bands, "bands")
     meetings = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("docs"))
@@ -134,8 +138,10 @@ def candidate_clusters(sketches: DataFrame, min_percent: int = MIN_SIMILARITY_PE
     pairs = meetings.where(F.col("docs") == 2).select(F.col("first").alias("a"), F.col("last").alias("b"))
     crowds = written(meetings.where(F.col("docs") > 2), "crowded-bands")
     stars = join_facts(members, crowds, "band", "docs", "doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    links = pairs.union(stars).where(F.col("a") != F.col("b")).distinct()
-    return components(written(links, "band-links"))
+    links = pairs.union(stars).where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("bands"))
+    links = written(links, "band-links")
+    leaders = links.groupBy(F.col("b").alias("doc_id")).agg(F.max_by("a", "bands").alias("leader"))
+    return components(links).withColumnRenamed("id", "doc_id").join(leaders, "doc_id", "left")
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,14 +185,15 @@ def _labels(linked: np.ndarray) -> np.ndarray:
         labels = lower
 
 
-def _estimated(registers: np.ndarray, sizes: np.ndarray, min_percent: int) -> np.ndarray:
-    """Marks the pairs whose estimated similarity may reach the threshold."""
+def _estimated(registers: np.ndarray, sizes: np.ndarray, joined: np.ndarray, min_percent: int) -> np.ndarray:
+    """Marks the pairs whose estimated similarity may reach the threshold, but
+    for those that are ``joined`` already."""
     least = min_percent / 100
     margin = _MARGIN * np.sqrt(least * (1 - least) / REGISTERS)
     pairs, counts = [], []
     for row in range(1, len(sizes)):
         ratio = np.minimum(sizes[:row], sizes[row]) / np.maximum(sizes[:row], sizes[row])
-        near = np.flatnonzero(ratio >= least)
+        near = np.flatnonzero((ratio >= least) & (joined[:row] != joined[row]))
         above = (registers[row] > registers[near]).sum(axis=1)
         below = (registers[row] < registers[near]).sum(axis=1)
         pairs.append(np.stack([np.full(len(near), row), near]))
@@ -207,7 +214,7 @@ def _verify(min_percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
             cluster = cluster.sort_values("doc_id")
             ids, sizes = cluster["doc_id"].to_numpy(), cluster["n_shingles"].to_numpy()
             registers = np.frombuffer(b"".join(cluster["registers"]), np.uint16).reshape(len(ids), -1)
-            possible = _estimated(registers, sizes, min_percent)
+            possible = _estimated(registers, sizes, cluster["joined"].to_numpy(), min_percent)
             near = _labels(possible)
             for label in np.flatnonzero(np.bincount(near) > 1):
                 group = np.flatnonzero(near == label)
@@ -234,41 +241,116 @@ def one_row_per_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.where(known).dropDuplicates(["doc_id"]).unionByName(docs.where(~known))
 
 
+def _follow(min_percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def follow(pack: pd.DataFrame) -> pd.DataFrame:
+        """Confirmed links between leaders and the documents that follow them."""
+        found = []
+        for (leader, _), group in pack.groupby(["leader", "block"]):
+            sets = dict(zip(group["doc_id"], group["shingles"]))
+            own = np.frombuffer(sets.pop(leader), np.uint64)
+            for doc_id, shingles in sets.items():
+                other = np.frombuffer(shingles, np.uint64)
+                common = np.count_nonzero(own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other)
+                if 100 * common >= min_percent * (len(own) + len(other) - common):
+                    found.append((leader, doc_id))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return follow
+
+
+def _with_shingles(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """``placed`` with the shingles of each ``doc_id``."""
+    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    # Only texts of candidates are moved, unless there are very many.
+    texts = texts.join(sent_if_small(written(placed.select("doc_id").distinct(), "candidates")), "doc_id", "left_semi")
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in placed.schema)
+    return texts.join(placed, "doc_id").select(*placed.columns, "text").mapInArrow(_shingles, f"{schema}, shingles binary")
+
+
+def _blocks(docs: str, shingles: str) -> Column:
+    return F.ceil(F.greatest(F.col(docs) / _BLOCK_DOCS, F.col(shingles) / _BLOCK_SHINGLES)).cast("int")
+
+
+def _packs(members: DataFrame) -> int:
+    return int((members.agg(F.sum("n_shingles")).first()[0] or 0) // _PACK_SHINGLES) + 1
+
+
+def leader_links(docs: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` between documents and their leaders, for
+    ``members (doc_id, leader, n_shingles, blocks)``.  The followers of one leader
+    are dealt in as many blocks as their cluster has."""
+    followers = members.where(F.col("leader").isNotNull()).select(
+        "doc_id", "leader", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block")
+    )
+    leaders = followers.select(F.col("leader").alias("doc_id"), "leader", "block").distinct()
+    pack = F.pmod(F.xxhash64("leader", "block"), F.lit(_packs(members)))
+    rows = _with_shingles(docs, written(followers.union(leaders), "followers"))
+    return rows.groupBy(pack.alias("pack")).applyInPandas(_follow(min_percent), "a long, b long")
+
+
+def _left_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Places for the members of large clusters that ``links`` do not join.
+
+    Every document outside the largest joined part of its cluster meets all
+    others.  Blocks of such documents come first, those of the largest part
+    after them; the latter meet only the former.
+    """
+    parts = components(links).toDF("doc_id", "joined")
+    members = members.drop("leader", "blocks").join(parts, "doc_id", "left")
+    members = written(members.withColumn("joined", F.coalesce("joined", "doc_id")), "joined-members")
+    sizes = members.groupBy("component", "joined").agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"))
+    clusters = sizes.groupBy("component").agg(
+        F.max_by(F.struct("joined", "docs", "shingles"), "docs").alias("most"),
+        F.sum("docs").alias("docs"),
+        F.sum("shingles").alias("shingles"),
+    )
+    clusters = clusters.select(
+        "component", "docs", F.col("most.joined").alias("largest"),
+        F.col("most.docs").alias("most_docs"), F.col("most.shingles").alias("most_shingles"),
+        (F.col("docs") - F.col("most.docs")).alias("other_docs"),
+        (F.col("shingles") - F.col("most.shingles")).alias("other_shingles"),
+    )
+    clusters = clusters.where(F.col("other_docs") > 0).select(
+        "component", "docs", "largest",
+        _blocks("most_docs", "most_shingles").alias("most_blocks"), _blocks("other_docs", "other_shingles").alias("other_blocks"),
+    )
+    placed = join_facts(members, written(clusters, "clusters-apart"), "component", "docs", "doc_id")
+    within = lambda blocks: F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    in_largest = F.col("joined") == F.col("largest")
+    return placed.select(
+        "doc_id", "component", "n_shingles", "registers", "joined", F.col("component").alias("pack"),
+        F.when(in_largest, F.col("other_blocks") + within("most_blocks")).otherwise(within("other_blocks")).alias("block"),
+        F.when(in_largest, F.col("other_blocks")).otherwise(F.col("other_blocks") + F.col("most_blocks")).alias("partners"),
+    )
+
+
 def confirmed_links(docs: DataFrame, sketches: DataFrame, clusters: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """Links ``(a, b)`` that join exactly the documents which are similar
     enough, directly or through others, within each candidate cluster."""
-    members = sketches.join(clusters.withColumnRenamed("id", "doc_id"), "doc_id").drop("set_a", "set_b")
-    members = written(members, "cluster-members")
+    members = written(sketches.join(clusters, "doc_id").drop("set_a", "set_b"), "cluster-members")
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"))
-    blocks = F.ceil(F.greatest(F.col("docs") / _BLOCK_DOCS, F.col("shingles") / _BLOCK_SHINGLES)).cast("int")
-    sizes = written(sizes.withColumn("blocks", blocks), "cluster-sizes")
-    shingles = sizes.agg(F.sum("shingles")).first()[0] or 0
-    packs = int(shingles // _PACK_SHINGLES) + 1
-
-    placed = join_facts(members, sizes, "component", "docs", "doc_id").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    sizes = sizes.select("component", "docs", _blocks("docs", "shingles").alias("blocks"))
+    members = written(join_facts(members, written(sizes, "cluster-sizes"), "component", "docs", "doc_id").drop("docs"), "sized-members")
+    small, large = members.where(F.col("blocks") == 1), members.where(F.col("blocks") > 1)
+
+    # Small clusters share packs; the blocks of large ones meet in pairs.
+    placed = small.select(
+        "doc_id", "component", "n_shingles", "registers", F.col("doc_id").alias("joined"),
+        F.pmod(F.xxhash64("component"), F.lit(_packs(small))).alias("pack"), F.lit(-1).alias("block"), F.lit(1).alias("partners"),
     )
-    # A cluster of one block shares a pack with others; the blocks of a larger one meet in pairs.
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    alone = F.col("blocks") == 1
-    own_pack = F.pmod(F.xxhash64("component"), F.lit(packs))
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    # Only texts of candidates are moved, unless there are very many.
-    texts = texts.join(sent_if_small(written(members.select("doc_id"), "candidates")), "doc_id", "left_semi")
+    followed = None
+    if not large.isEmpty():
+        followed = written(leader_links(docs, large, min_percent), "leader-links")
+        placed = placed.union(_left_apart(large, followed))
     rows = (
-        texts.join(placed, "doc_id")
-        .select("doc_id", "component", "n_shingles", "registers", "blocks", "block", "text")
-        .mapInArrow(
-            _shingles,
-            "doc_id long, component long, n_shingles long, registers binary, blocks int, block int, shingles binary",
-        )
-        .withColumn("partner", partner)
-        .withColumn("pack", F.when(alone, own_pack).otherwise(F.col("component")))
-        .withColumn("pack_a", F.when(alone, F.lit(-1)).otherwise(F.least("block", "partner")))
+        _with_shingles(docs, written(placed, "placed-members"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumn("pack_a", F.least("block", "partner"))
         .withColumn("pack_b", F.greatest("block", "partner"))
-        .drop("blocks", "block", "partner")
+        .drop("block", "partners", "partner")
     )
-    return rows.groupBy("pack", "pack_a", "pack_b").applyInPandas(_verify(min_percent), "a long, b long")
+    links = rows.groupBy("pack", "pack_a", "pack_b").applyInPandas(_verify(min_percent), "a long, b long")
+    return links if followed is None else links.union(followed)
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
