@@ -30,6 +30,7 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 # Passages of the licenses and their usual notices, which may be found with gaps.
+# The warranty disclaimer of the MIT license is left out: the Unlicense has the same one.
 PASSAGES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
     ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
@@ -40,6 +41,15 @@ PASSAGES = [
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("apache-2", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an as is basis, without warranties or conditions of any kind"),
+    ("bsd", "This software is provided by the copyright holders and contributors as is and any express or implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed"),
+    ("gpl", "This program is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of merchantability or fitness for a particular purpose"),
+    ("mpl-2", "If a copy of the MPL was not distributed with this file, You can obtain one at"),
+    ("isc", "The software is provided as is and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness"),
+    ("cc0", "The person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
 ]
 
 
@@ -83,8 +93,9 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def license_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, label, exact, first_place, last_place, coverage)``: verified
     spans of words.  A phrase (``exact``) gives a row for every place; a
-    passage gives one per run of neighbouring diagonals.  Rows that share an
-    id are read as one document."""
+    passage gives one per run of neighbouring diagonals.  Of passages found from
+    the same word on, the best covered stays.  Rows that share an id are read as
+    one document."""
     windows = docs.select("doc_id", "text").mapInArrow(_document_windows, "doc_id long, place long, gram long")
     template = ["doc_id", "template", "label", "exact", "windows"]
     votes = (
@@ -102,7 +113,10 @@ def license_spans(docs: DataFrame) -> DataFrame:
     longest = F.greatest(F.col("windows"), (F.col("last_place") - F.col("first_place") - WORDS + 2) / 2)
     spans = spans.withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / longest))
     verified = F.when(F.col("exact"), F.col("votes") == F.col("windows")).otherwise(F.col("coverage") >= MIN_COVERAGE)
-    return spans.where(verified).select("doc_id", "label", "exact", "first_place", "last_place", "coverage")
+    # Notices of related licenses begin alike; the one that fits best counts.
+    best = F.max("coverage").over(Window.partitionBy("doc_id", "exact", "first_place"))
+    spans = spans.where(verified).withColumn("best", best).where(F.col("exact") | (F.col("coverage") == F.col("best")))
+    return spans.select("doc_id", "label", "exact", "first_place", "last_place", "coverage")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
