@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dyad.llm import phrases
@@ -66,5 +67,16 @@ def test_no_frequent_item_leaves_a_summary():
     assert set(items[counts >= 30]) <= set(summary.at_least(30))
 
 
+def test_a_task_hands_on_each_sequence_once():
+    """However many slices of texts it reads."""
+    rows = pa.RecordBatch.from_pydict({"text": ["new york, new york"] * 50, "lang": ["en", "de"] * 25})
+    everything = phrases._Filter({0: bytes([255] * 8)}, 1)
+    found = pa.Table.from_batches(phrases._count_passing(everything)(iter([rows] * 20))).to_pylist()
+    counts = {(row["lang"], row["words"], row["phrase"]): row["count"] for row in found}
+    expected = {(0, ""): 2_000, (1, "new"): 1_000, (1, "york"): 1_000, (2, "new york"): 1_000}
+    assert len(found) == len(counts) == 8
+    assert counts == {(lang, *key): count for lang in ("en", "de") for key, count in expected.items()}
+
+
 def test_an_empty_table_has_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
