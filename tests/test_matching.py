@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dyad.operators import augment, graph, matching
+from dyad.operators.hubs import hub_ids
 from dyad.plans.matching_jobs import match_edges
+from dyad.session import materialize
 from tests.laws import assert_maximal, assert_valid_matching, maximum_matching_size
 
 EDGE_SCHEMA = "src bigint, dst bigint"
@@ -183,3 +185,28 @@ def test_matching_bounds_hold(spark, data_dir):
     pairs = [tuple(r) for r in compute_matching(spark, tables).collect()]
     assert len(pairs) == row.size
     assert row.remaining_paths == three_edge_paths(pairs, edges)
+
+
+@pytest.mark.parametrize("min_degree", ["4", "10000"])
+def test_new_candidates_come_from_lists_with_a_row_per_vertex(spark, min_degree):
+    """The lists of hubs stay short, and flipping paths leaves the same
+    candidates as building them anew."""
+    pairs = [(1, 2), (0, 1), (2, 3), (3, 4), (0, 5)] + [(0, leaf) for leaf in range(10, 50)]
+    simple = materialize(spark.createDataFrame(pairs, EDGE_SCHEMA))
+    spark.conf.set("dyad.hub.minDegree", min_degree)
+    try:
+        hubs = hub_ids(simple)
+    finally:
+        spark.conf.unset("dyad.hub.minDegree")
+    lists = augment.neighbor_lists(simple, hubs=hubs)
+    rows = lists.collect()
+    assert sorted((row["nbr"], other) for row in rows for other in row["ids"]) == sorted(pairs + [pair[::-1] for pair in pairs])
+    of_hub = [len(row["ids"]) for row in rows if row["nbr"] == 0]
+    assert max(of_hub) < 20 if hubs else len(rows) == len({end for pair in pairs for end in pair})
+
+    before = spark.createDataFrame([(1, 2)], EDGE_SCHEMA)
+    paths = spark.createDataFrame([(0, 1, 2, 3)], "free_src long, src long, dst long, free_dst long")
+    after = augment.flip_paths(before, paths)
+    found = augment._next_candidates(lists, augment.candidate_arcs(simple, before).drop("mate"), after, paths, (), (), 1, 1, hubs)
+    anew = augment.candidate_arcs(simple, after).drop("mate")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, anew.collect()))
