@@ -92,3 +92,8 @@ def test_hubs_add_no_reads_of_the_graph(spark):
     for job in (graph.neighbor_summary, graph.edge_degree_triplets):
         plain, spread = (plan_text(job(simple, found)).count("Scan ExistingRDD[src") for found in (None, hubs))
         assert plain == spread > 0
+
+
+def test_neighbor_summary_reads_each_direction_of_the_graph_once(spark, data_dir):
+    plan = plan_text(graph_reports.neighbor_summary(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("Scan ExistingRDD[src") == 2
