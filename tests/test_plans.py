@@ -49,6 +49,11 @@ def test_claim_expansion_never_joins_all_pairs(spark, data_dir):
     assert "Generate explode" in plan
 
 
+def test_edges_are_repeated_per_claim_after_all_joins(spark, data_dir):
+    plan = plan_text(claim_jobs.residual_edges(spark, f"{data_dir}/sf0.001"))
+    assert plan.index("Generate explode") < plan.index("Join")
+
+
 def test_hub_and_shuffle_paths_give_the_same_results(spark, data_dir):
     """Forcing every vertex of degree 3+ to be a hub and every per-round side
     to be shuffled must not change any result."""
