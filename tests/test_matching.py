@@ -210,3 +210,40 @@ def test_new_candidates_come_from_lists_with_a_row_per_vertex(spark, min_degree)
     found = augment._next_candidates(lists, augment.candidate_arcs(simple, before).drop("mate"), after, paths, (), (), 1, 1, hubs)
     anew = augment.candidate_arcs(simple, after).drop("mate")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, anew.collect()))
+
+
+def test_proposers_choose_only_neighbours_that_may_accept(spark):
+    """Every vertex that may propose and has a neighbour that may accept makes that neighbour a pair."""
+    edges = random_graph(random.Random(5), 60, 150)
+    simple = graph.simple_edges(edges_df(spark, edges))
+    pairs = pairs_of(matching.crossing_pairs(simple, 42, 1))
+    assert_valid_matching(pairs, edges)
+    ids = graph.graph_vertices(simple)
+    coin = {r["id"]: r["coin"] for r in matching.flip_coins(ids, 42, 1).collect()}
+    assert all(coin[a] != coin[b] for a, b in pairs)
+    used = {v for pair in pairs for v in pair}
+    linked = pairs_of(simple)
+    for a, b in linked:
+        if coin[a] != coin[b]:
+            proposer = a if coin[a] == 0 else b
+            near = {x for pair in linked if proposer in pair for x in pair} - {proposer}
+            assert used & {x for x in near if coin[x] == 1}
+
+
+def test_matching_is_maximal_when_nothing_fits_a_broadcast(spark):
+    edges = random_graph(random.Random(6), 60, 150)
+    spark.conf.set("dyad.broadcast.maxRows", "0")
+    try:
+        pairs, _ = run(spark, edges)
+    finally:
+        spark.conf.unset("dyad.broadcast.maxRows")
+    assert_valid_matching(pairs, edges)
+    assert_maximal(pairs, edges)
+
+
+def test_arcs_of_free_vertices_are_the_candidates_of_a_maximal_matching(spark):
+    edges = random_graph(random.Random(7), 60, 150)
+    simple = materialize(graph.simple_edges(edges_df(spark, edges)))
+    pairs = materialize(matching.maximal_matching(simple).matching)
+    expected = augment.candidate_arcs(simple, pairs).drop("mate")
+    assert sorted(augment.free_arcs(simple, pairs).collect()) == sorted(expected.collect())
