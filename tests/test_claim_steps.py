@@ -3,6 +3,7 @@ against brute force on the small tables."""
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from dyad.functions.randomness import COLOUR, fair_coin
 from dyad.operators import augment
 from dyad.operators import claims as claim_ops
 from dyad.plans import claim_jobs
+from dyad.session import materialize
 from dyad.sources.tables import read_table
 from tests.laws import assert_maximal, assert_valid_matching, simple_pairs
 
@@ -181,3 +183,26 @@ def test_two_colour_subgraph_has_every_edge_it_should(spark, data_dir):
         if colours[a] != colours[b] and not {(claim, a), (claim, b)} & dropped
     }
     assert want and {tuple(row) for row in claim_jobs.random_bipartite_subgraph(spark, f"{data_dir}/sf0.001").collect()} == want
+
+
+@pytest.mark.parametrize("max_rows", [2_000_000, 0])
+def test_late_colourings_read_only_what_can_change(spark, monkeypatch, max_rows):
+    """They flip the same paths as plain rounds over the whole graph."""
+    chance = random.Random(4)
+    edges = {tuple(sorted(chance.sample(range(70), 2))) for _ in range(130)}
+    pairs = [(claim, *pair) for claim, pair in zip((1, 1, 2), sorted(edges)[::60])]
+    simple = materialize(spark.createDataFrame(sorted(edges), "src bigint, dst bigint"))
+    start = spark.createDataFrame(pairs, "claim_id int, src bigint, dst bigint")
+    keys, plain = ["claim_id"], materialize(start)
+    for trial in range(1, 19):
+        arcs = augment.bichromatic(augment.candidate_arcs(simple, plain, keys, small=True), 42, trial)
+        plain = materialize(augment.flip_paths(plain, augment.round_paths(arcs, plain, 42, trial, keys, True), keys, True))
+    whole, reads = augment.candidate_arcs, []
+    monkeypatch.setattr(augment, "candidate_arcs", lambda *args: reads.append(1) or whole(*args))
+    spark.conf.set("dyad.broadcast.maxRows", str(max_rows))
+    try:
+        found = augment.color_coded_augment(simple, start, trials=18, keys=keys)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))
+    finally:
+        spark.conf.unset("dyad.broadcast.maxRows")
+    assert plain.count() > len(pairs) and len(reads) < 18
