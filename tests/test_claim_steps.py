@@ -206,3 +206,12 @@ def test_late_colourings_read_only_what_can_change(spark, monkeypatch, max_rows)
     finally:
         spark.conf.unset("dyad.broadcast.maxRows")
     assert plain.count() > len(pairs) and len(reads) < 18
+
+
+def test_colourings_end_at_once_without_pairs(spark, monkeypatch):
+    whole, reads = augment.candidate_arcs, []
+    monkeypatch.setattr(augment, "candidate_arcs", lambda *args: reads.append(1) or whole(*args))
+    simple = spark.createDataFrame([(1, 2), (2, 3)], "src bigint, dst bigint")
+    nothing = spark.createDataFrame([], "claim_id int, src bigint, dst bigint")
+    assert augment.color_coded_augment(simple, nothing, trials=4, keys=["claim_id"]).count() == 0
+    assert len(reads) == 1
