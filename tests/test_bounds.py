@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 
+from dyad.operators import long_paths
 from dyad.operators.cover import fractional_cover
 from dyad.operators.graph import simple_edges
 from dyad.operators.hubs import hub_ids
@@ -87,6 +88,21 @@ def test_no_short_path_is_left(spark, plan):
     assert not has_augmenting_path(pairs, edges)
 
 
+def test_later_rounds_search_only_where_partners_changed(spark, monkeypatch):
+    edges = random_graph(13, vertices=400, edges=600)
+    simple = materialize(simple_edges(spark.createDataFrame(edges, SCHEMA)))
+    searched, search = [], long_paths.paths_between
+
+    def counted(found, *rest):
+        searched.append(found.count())
+        return search(found, *rest)
+
+    monkeypatch.setattr(long_paths, "paths_between", counted)
+    pairs = [tuple(r) for r in augment_long_paths(simple, spark.createDataFrame(greedy(edges), SCHEMA)).matching.collect()]
+    assert not has_augmenting_path(pairs, edges)
+    assert searched[0] == simple.count() and searched[-1] < searched[0] / 2
+
+
 def test_cover_is_within_one_percent(spark, plan):
     edges = random_graph(12, vertices=60, edges=60)
     total = assert_cover([tuple(r) for r in fractional_cover(simple_edges(spark.createDataFrame(edges, SCHEMA))).collect()], edges)
