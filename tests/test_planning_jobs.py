@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from dyad.operators import scheduling
 from dyad.operators.balancing import balanced_assignment, queue_positions
 from dyad.operators.coarsening import coarsen
 from dyad.operators.graph import simple_edges
@@ -72,6 +73,22 @@ def test_schedule(spark, seed, vertices, edges):
     assert_schedule(schedule_edges(simple_edges(spark.createDataFrame(rows, SCHEMA))).collect(), rows)
 
 
+def test_schedule_of_a_large_graph_takes_few_rows(spark, monkeypatch):
+    """Rounds after the first try about as many slots as there are edges left, not as many as the graph has."""
+    rows, tried, wishes = random_graph(9, 300, 900), [], scheduling._wishes
+
+    def counted(*args):
+        found = wishes(*args)
+        tried.append(found.count())
+        return found
+
+    monkeypatch.setattr(scheduling, "_wishes", counted)
+    simple = simple_edges(spark.createDataFrame(rows, SCHEMA))
+    assert_schedule(schedule_edges(simple).collect(), rows)
+    edges = simple.count()
+    assert tried[0] == 2 * edges and max(tried[2:]) <= edges
+
+
 def test_balanced_places(spark, plan):
     rng = random.Random(7)
     # Place 0 may hold everything; a third of the items may go nowhere else.
